@@ -66,7 +66,7 @@ def rows_of(pdf: pd.DataFrame, columns) -> list:
 
 def assert_same(spark_df, folder: str, sql: str):
     columns = spark_df.columns
-    got = rows_of(pd.DataFrame([r.asDict(recursive=True) for r in spark_df.collect()], columns=columns), columns)
+    got = rows_of(pd.DataFrame([tuple(r) for r in spark_df.collect()], columns=columns, dtype=object), columns)
     want_df = duck(folder, sql)
     assert list(want_df.columns) == list(columns), (list(want_df.columns), columns)
     want = rows_of(want_df, columns)
