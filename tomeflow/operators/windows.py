@@ -11,6 +11,10 @@ totals) are computed in three steps:
    with one row per partition (bounded by the partition count, so it is
    safe to broadcast).
 
+The numbered slices are checkpointed once, so both uses see the same
+partitions even if adaptive execution or a lost executor would otherwise
+recompute them differently.
+
 A plain ``Window.orderBy`` without ``partitionBy`` would put every row in a
 single task; these helpers are used instead whenever the input grows with
 the data. The ordering must be a total order (include a unique
@@ -38,11 +42,15 @@ def _ranged(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFrame:
     id ``_pid`` and in-partition index ``_lix`` (0-based)."""
     ranged = df.repartitionByRange(_partitions(df, n), *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    return ranged.withColumn("_mid", mid).select(
+    numbered = ranged.withColumn("_mid", mid).select(
         "*",
         F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),
         F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_lix"),
     ).drop("_mid")
+    # The slice numbers are read twice (per-partition totals and the rows
+    # themselves). Recomputing them could coalesce or sample partitions
+    # differently, so they are written once to the checkpoint folder.
+    return numbered.checkpoint(eager=True)
 
 
 def _sort_cols(order: Sequence[str | Column]) -> list[Column]:
