@@ -501,3 +501,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
     return _exists(spark, path)
 
+
+
+def unreadable_customer_messages_from(messages: DataFrame) -> DataFrame:
+    """Messages of a frame that could not be decoded, with partition and offset."""
+    return cdc.unreadable_messages(messages).select(
+        "topic", "kafka_partition", "kafka_offset", "msg_value", "received_at"
+    )
