@@ -111,7 +111,7 @@ def flag_order_lines(spark: SparkSession, folder: str) -> DataFrame:
         {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
     )
     keep = checked.withColumn("raw_payload", payload)
-    return flag_rows(keep, rules, ["order_item_id", "raw_payload", *LINE_COLUMNS]).withColumnRenamed(
+    return flag_rows(keep, rules, ["raw_payload", *LINE_COLUMNS]).withColumnRenamed(
         "rule", "error_type"
     )
 
