@@ -31,6 +31,10 @@ def org_paths(spark: SparkSession, folder: str) -> DataFrame:
     name anywhere on the path makes the path NULL.
     """
     employees, chains = _employee_chains(spark, folder)
+    return paths_from_chains(employees, chains)
+
+
+def paths_from_chains(employees: DataFrame, chains: DataFrame) -> DataFrame:
     rooted = chains.filter(F.col("chain_end") == "root")
     names = F.concat(F.reverse(F.transform("chain", lambda e: e["full_name"])), F.array(F.col("full_name")))
     path = F.when(F.exists(names, lambda n: n.isNull()), F.lit(None).cast("string")).otherwise(
@@ -60,6 +64,10 @@ def team_salary_totals(spark: SparkSession, folder: str) -> DataFrame:
     above most of the company does not concentrate rows in one task.
     """
     employees, chains = _employee_chains(spark, folder)
+    return totals_from_chains(employees, chains)
+
+
+def totals_from_chains(employees: DataFrame, chains: DataFrame) -> DataFrame:
     pairs = closure_pairs(chains).join(
         employees.select(F.col("employee_id").alias("id"), "salary"), "id"
     )
@@ -71,8 +79,9 @@ def team_salary_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def org_report(spark: SparkSession, folder: str) -> DataFrame:
     """Org paths beside team salary totals; employees without reports get NULL."""
-    paths = org_paths(spark, folder)
-    totals = team_salary_totals(spark, folder).select("employee_id", "team_salary")
+    employees, chains = _employee_chains(spark, folder)
+    paths = paths_from_chains(employees, chains)
+    totals = totals_from_chains(employees, chains).select("employee_id", "team_salary")
     return paths.join(totals, "employee_id", "left").select("employee_id", "depth", "path", "team_salary")
 
 
