@@ -149,3 +149,20 @@ def sold_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_amount_expr():
     return line_amount("quantity", "price_each")
+
+
+def apply_order_rules(clean: DataFrame, as_of=None) -> DataFrame:
+    """Business rules on cleaned export rows: ``amount_band`` (HIGH from 200, else
+    STANDARD, NULL amounts included), ``is_paid`` and ``processed_at``; keeps paid
+    rows that have an amount."""
+    from ..functions.dates import stamp
+    from ..functions.money import band
+
+    ruled = clean.withColumns(
+        {
+            "amount_band": band("amount_dec", [(">=", 200, "HIGH")], "STANDARD"),
+            "is_paid": F.col("status_clean") == "PAID",
+            "processed_at": stamp(as_of),
+        }
+    )
+    return ruled.filter(F.col("is_paid") & F.col("amount_dec").isNotNull())
