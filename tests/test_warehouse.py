@@ -133,3 +133,16 @@ def test_snowflake_equals_star(spark, odd, tmp_path):
     snow = wh.category_month_snowflake(spark, odd, str(tmp_path / "snow"))
     star = orp.category_month_revenue(spark, odd)
     assert sorted(snow.collect(), key=_key) == sorted(star.collect(), key=_key)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf01"])
+def test_dim_date_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(wh.dim_date(spark, folder), folder, wh.DIM_DATE_SQL)
+
+
+def test_dropped_plus_loaded_is_every_line(spark, odd):
+    dropped = wh.dropped_fact_lines(spark, odd).count()
+    loaded = wh.load_fact_order_line(spark, odd).count()
+    distinct = spark.read.parquet(f"{odd}/order_lines.parquet").select("order_item_id").distinct().count()
+    assert dropped + loaded == distinct and dropped > 0

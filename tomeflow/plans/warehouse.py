@@ -451,3 +451,37 @@ def _category_month_sql() -> str:
 
 #: The snowflaked report must equal the star report row for row.
 CATEGORY_MONTH_SNOWFLAKE_SQL = _category_month_sql()
+
+
+def dropped_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines the fact load leaves out, with the missing dimension or order as reason."""
+    dim_customer, dim_book = gold_inputs(spark, folder)
+    _, dropped = split_fact_rows(fact_candidates(spark, folder, dim_customer, dim_book))
+    return dropped.select("order_item_id", "order_id", "customer_id", "book_id", "drop_reason")
+
+
+def rejected_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer changes the type 2 load rejected (change time not after the open version's start)."""
+    return build_customer_dimension(spark, folder)[1]
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar dimension covering every day from the first to the last order placement."""
+    from ..operators.calendar import build_dim_date
+
+    span = read_table(spark, folder, "book_orders").agg(F.min("placed_at").alias("lo"), F.max("placed_at").alias("hi"))
+    return build_dim_date(span)
+
+
+DIM_DATE_SQL = """
+WITH s AS (SELECT CAST(timezone('UTC', min(placed_at)) AS DATE) AS lo, CAST(timezone('UTC', max(placed_at)) AS DATE) AS hi
+           FROM book_orders),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS full_date FROM s)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(month(full_date) AS INTEGER) AS month, monthname(full_date) AS month_name,
+       CAST(day(full_date) AS INTEGER) AS day, CAST(isodow(full_date) AS INTEGER) AS day_of_week,
+       dayname(full_date) AS day_name, CAST(weekofyear(full_date) AS INTEGER) AS week_of_year,
+       isodow(full_date) >= 6 AS is_weekend
+FROM d
+"""
