@@ -35,8 +35,10 @@ SOLD_STATUSES = ("PAID", "SHIPPED")
 
 def raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Raw export rows read with the declared all-text schema."""
+    from ..session import prepare
     from ..sources.tables import table_path
 
+    prepare(spark)
     return spark.read.schema(EXPORT_SCHEMA).parquet(table_path(folder, "order_exports"))
 
 

@@ -57,6 +57,20 @@ def build_session(
     return spark
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Make a caller's session ready for the jobs: UTC time zone and a checkpoint folder.
+
+    Every job computes calendar days and months in UTC, so the session time
+    zone is pinned to UTC. The checkpoint folder is only registered when the
+    session has none (see ``ensure_checkpoint_dir``). Cheap and idempotent;
+    table readers call it.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_checkpoint_dir(spark)
+    return spark
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 

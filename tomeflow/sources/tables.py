@@ -17,7 +17,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a data folder."""
+    """The Parquet table ``name`` of a data folder (the session is prepared first)."""
+    from ..session import prepare
+
+    prepare(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

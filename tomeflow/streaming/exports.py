@@ -22,6 +22,7 @@ from ..operators.relational import latest_per_key
 from ..plans import inputs
 from ..plans.changes import path_exists
 from ..plans.export_reports import daily_channel_sales
+from ..session import prepare
 from .changes import _run
 
 GROUP = ["order_day", "channel_clean"]
@@ -74,6 +75,7 @@ def stream_daily_channel_sales(spark: SparkSession, source_dir: str, state_dir:
     """Run (or resume) the export stream over ``source_dir`` and return current daily channel sales."""
     state = os.path.join(state_dir, "latest_exports")
     result = os.path.join(state_dir, "daily_channel_sales")
+    prepare(spark)
     stream = (
         spark.readStream.schema(inputs.EXPORT_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
