@@ -74,7 +74,10 @@ def change_images(changes: DataFrame) -> DataFrame:
     DELETE ``old_row``, UPDATE ``new_row`` and, when present, ``old_row``.
     """
     tokens = F.regexp_extract_all(F.col("data"), F.lit(TOKEN_PATTERN), 0)
-    with_tokens = changes.withColumn("_tok", tokens)
+    # Parsed values sit behind a one-row generator: the optimizer may not
+    # inline them into every later reference (or into pushed-down filters),
+    # so each line is tokenized and mapped once.
+    with_tokens = changes.select("*", F.inline(F.array(F.struct(tokens.alias("_tok")))))
     n = F.size("_tok")
     new_at = F.array_position("_tok", "new-tuple:")
     old_at = F.array_position("_tok", "old-key:")
@@ -93,9 +96,8 @@ def change_images(changes: DataFrame) -> DataFrame:
         .when((op == "UPDATE") & (old_at > 0) & (new_at > old_at), between)
         .otherwise(empty)
     )
-    return with_tokens.withColumns(
-        {"old_row": _pairs_to_map(old_tokens), "new_row": _pairs_to_map(new_tokens)}
-    ).drop("_tok")
+    maps = F.struct(_pairs_to_map(old_tokens).alias("old_row"), _pairs_to_map(new_tokens).alias("new_row"))
+    return with_tokens.select(*changes.columns, F.inline(F.array(maps)))
 
 
 def typed_value(row_map: str, name: str, sql_type: str) -> Column:
