@@ -115,3 +115,22 @@ def test_order_rules(spark):
     raw = spark.createDataFrame(rows, cols).withColumn("exported_at", F.current_timestamp())
     ruled = apply_order_rules(clean_exports(raw), "2026-07-04 00:00:00").collect()
     assert sorted((r.order_id, r.amount_band) for r in ruled) == [("O-101", "STANDARD"), ("O-103", "HIGH")]
+
+
+def test_keyed_scan_with_one_hot_key_matches_plain_windows(spark):
+    from pyspark.sql import Window
+
+    from tomeflow.operators.windows import keyed_scan
+
+    # Key 1 holds most rows, so its rows are spread over many range partitions.
+    rows = [(1 if i % 10 else (i % 7) + 2, i, (i * 37) % 11 - 3) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    got = keyed_scan(df, "k", ["t"], sums={"run": "v"}, lags={"prev": "v"}, row_number="rn", num_partitions=9)
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.withColumns({
+        "run": F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        "prev": F.lag("v").over(w),
+        "rn": F.row_number().over(w),
+    })
+    cols = ["k", "t", "v", "run", "prev", "rn"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))

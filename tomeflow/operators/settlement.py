@@ -13,7 +13,8 @@ this wrong. The work is split so that only what needs a fold gets one:
 1. senders whose balance covers the sum of all their requests: every
    transfer is debited (one aggregate, no ordering needed);
 2. other senders: every transfer before the first one the running sum
-   cannot cover is debited (a per-sender running sum);
+   cannot cover is debited (a per-sender running sum, computed with the
+   skew-safe keyed scan);
 3. the rest of those senders' transfers go through a fold that streams
    over rows sorted by (sender, transfer id) inside each partition, with a
    carried balance, so memory stays bounded by the Arrow batch size even
@@ -25,9 +26,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .windows import keyed_scan
+
 
 def to_cents(c) -> F.Column:
     return (F.col(c) * 100).cast("long") if isinstance(c, str) else (c * 100).cast("long")
@@ -80,8 +83,7 @@ def guarded_debits(valid: DataFrame, accounts: DataFrame) -> DataFrame:
         "transfer_id", F.lit(True).alias("debited")
     )
     short = with_bal.filter(F.col("_total") > F.col("open_cents"))
-    w = Window.partitionBy("from_account_id").orderBy("transfer_id").rowsBetween(Window.unboundedPreceding, 0)
-    prefixed = short.withColumn("_run", F.sum("amount_cents").over(w))
+    prefixed = keyed_scan(short, "from_account_id", ["transfer_id"], sums={"_run": "amount_cents"})
     first_fail = prefixed.filter(F.col("_run") > F.col("open_cents")).groupBy("from_account_id").agg(
         F.min("transfer_id").alias("_fail_at")
     )

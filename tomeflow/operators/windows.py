@@ -163,3 +163,61 @@ def resample_daily(daily: DataFrame, day: str, value: str) -> DataFrame:
     """Daily values on a gap-free calendar from first to last day; missing days are 0."""
     spine = calendar_spine(daily, day)
     return spine.join(daily, day, "left").withColumn(value, F.coalesce(F.col(value), F.lit(0)))
+
+
+def keyed_scan(df: DataFrame, key: str, order: Sequence[str], sums: dict[str, str] | None = None,
+               lags: dict[str, str] | None = None, row_number: str | None = None,
+               num_partitions: int | None = None) -> DataFrame:
+    """Per-key running sums, previous-row values and row numbers that stay balanced
+    when one key holds a large share of the rows.
+
+    Rows are range-partitioned on ``(key, *order)``, so a hot key is split
+    across several partitions; each partition computes its part locally and
+    the few keys that cross a partition boundary get the counts, sums and
+    last values of their earlier slices added. Only boundary keys are
+    carried, at most two per partition, so the carry table is bounded by the
+    partition count and broadcast. ``order`` must make rows of a key unique.
+
+    ``sums``: ``{output: input}`` running sums (ROWS frame); ``lags``:
+    ``{output: input}`` value of the previous row of the key; ``row_number``:
+    output name of the 1-based position within the key.
+    """
+    sums, lags = dict(sums or {}), dict(lags or {})
+    ordering = [F.col(key), *[F.col(o) for o in order]]
+    ranged = _ranged(df, ordering, num_partitions)
+    w = Window.partitionBy("_pid", key).orderBy("_lix")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumns(
+        {
+            "_lrn": F.row_number().over(w),
+            **{f"_ls_{o}": F.sum(i).over(upto) for o, i in sums.items()},
+            **{f"_ll_{o}": F.lag(i).over(w) for o, i in lags.items()},
+        }
+    )
+    # Totals and last values of every (partition, key) slice of boundary keys only.
+    edges = ranged.groupBy("_pid").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    boundary = edges.select(F.explode(F.array("_first", "_last")).alias(key)).distinct()
+    slices = ranged.join(F.broadcast(boundary), key, "left_semi").groupBy("_pid", key).agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        *[F.sum(i).alias(f"_tot_{o}") for o, i in sums.items()],
+        *[F.max_by(i, "_lix").alias(f"_end_{o}") for o, i in lags.items()],
+    )
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    prev = Window.partitionBy(key).orderBy("_pid")
+    carry = slices.select(
+        "_pid", key,
+        F.sum("_cnt").over(before).alias("_c_cnt"),
+        *[F.sum(f"_tot_{o}").over(before).alias(f"_c_{o}") for o in sums],
+        *[F.lag(f"_end_{o}").over(prev).alias(f"_c_{o}") for o in lags],
+    )
+    out = local.join(F.broadcast(carry), ["_pid", key], "left")
+    cols = {}
+    if row_number:
+        cols[row_number] = F.col("_lrn") + F.coalesce(F.col("_c_cnt"), F.lit(0))
+    for o in sums:
+        cols[o] = F.col(f"_ls_{o}") + F.coalesce(F.col(f"_c_{o}"), F.lit(0))
+    for o in lags:
+        cols[o] = F.when(F.col("_lrn") == 1, F.col(f"_c_{o}")).otherwise(F.col(f"_ll_{o}"))
+    helper = ["_pid", "_lix", "_lrn", "_c_cnt", *[f"_ls_{o}" for o in sums], *[f"_ll_{o}" for o in lags],
+              *[f"_c_{o}" for o in [*sums, *lags]]]
+    return out.withColumns(cols).drop(*helper)

@@ -26,9 +26,8 @@ from ..functions.text import normalize_text, upper_code
 from ..operators.windows import (
     calendar_spine,
     global_running_sum,
-    lag_by_key,
+    keyed_scan,
     ntile_score,
-    running_sum_by_key,
     top_n_per_group,
 )
 from ..sources.tables import read_table
@@ -196,19 +195,22 @@ SELECT customer_id, order_id, order_total FROM (
 # ------------------------------------------------------------------ order_gaps
 
 def order_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Per customer order sequence with the previous amount, date and gap in days."""
+    """Per customer order sequence with the previous amount, date and gap in days.
+
+    Uses the skew-safe keyed scan, so a customer with a very large share of
+    all orders is spread over several tasks.
+    """
     orders = read_table(spark, folder, "book_orders").filter(F.col("placed_at").isNotNull())
     totals = inputs.valid_lines(spark, folder).groupBy("order_id").agg(
         F.sum("line_total").cast("decimal(38,2)").alias("amount")
     )
     base = orders.select("order_id", "customer_id", "placed_at").join(totals, "order_id", "left")
-    order = [F.col("placed_at"), F.col("order_id")]
-    w = Window.partitionBy("customer_id").orderBy(*order)
-    out = lag_by_key(base, ["customer_id"], order, {"prev_amount": "amount", "prev_placed_at": "placed_at"})
+    out = keyed_scan(base, "customer_id", ["placed_at", "order_id"],
+                     lags={"prev_amount": "amount", "prev_placed_at": "placed_at"}, row_number="seq")
     return out.select(
         "customer_id",
         "order_id",
-        F.row_number().over(w).cast("int").alias("seq"),
+        F.col("seq").cast("int").alias("seq"),
         "amount",
         "prev_amount",
         "prev_placed_at",
@@ -233,11 +235,9 @@ FROM b WINDOW w AS (PARTITION BY customer_id ORDER BY placed_at, order_id)
 # ------------------------------------------------ running_revenue_per_customer
 
 def running_revenue_per_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """Running revenue per customer in placement order, row by row."""
+    """Running revenue per customer in placement order, row by row (skew-safe keyed scan)."""
     totals = inputs.order_totals(spark, folder).filter(F.col("placed_at").isNotNull())
-    out = running_sum_by_key(
-        totals, ["customer_id"], [F.col("placed_at"), F.col("order_id")], "order_total", "running_revenue"
-    )
+    out = keyed_scan(totals, "customer_id", ["placed_at", "order_id"], sums={"running_revenue": "order_total"})
     return out.select(
         "customer_id", "order_id", "placed_at", "order_total",
         F.col("running_revenue").cast("decimal(38,2)").alias("running_revenue"),
