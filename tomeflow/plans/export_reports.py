@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_label
 from ..functions.text import upper_code
 from ..operators.relational import latest_per_key, sized_broadcast
+from ..session import scratch_path
 from ..sources.tables import read_table
 from . import inputs
 
@@ -283,8 +284,9 @@ def export_daily_country_sales(spark: SparkSession, folder: str, out: str | None
 
     Cleans each row, keeps PAID rows with an amount, counts a re-exported
     order once (latest export), matches the customer id to the shopper
-    master (unmatched rows dropped) and aggregates. When ``out`` is given the
-    result is written there as a Parquet table and read back.
+    master (unmatched rows dropped) and aggregates. The result is written as
+    a Parquet table (``out``, or a new folder under the checkpoint folder)
+    and read back.
     """
     clean = inputs.clean_exports(inputs.raw_exports(spark, folder))
     kept = clean.filter((F.col("status_clean") == "PAID") & F.col("amount_dec").isNotNull())
@@ -297,8 +299,7 @@ def export_daily_country_sales(spark: SparkSession, folder: str, out: str | None
         F.countDistinct("order_id").alias("orders"),
         F.round(F.sum("amount_dec"), 2).cast("decimal(38,2)").alias("revenue"),
     )
-    if out is None:
-        return result
+    out = out or scratch_path(spark, "daily_country_sales")
     result.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
