@@ -1,3 +1,5 @@
+import contextlib
+import io
 import json
 
 import pytest
@@ -55,8 +57,10 @@ def test_clustered_layout_prunes(spark, odd, tmp_path):
     path = str(tmp_path / "c")
     qc.write_clustered_orders(spark, odd, path)
     one = spark.read.parquet(path).filter("status_part = 'PAID' AND month_part = '2024-05'")
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        one.explain()
+    assert "PartitionFilters: [isnotnull(status_part" in buf.getvalue()
     direct = spark.read.parquet(f"{odd}/book_orders.parquet").filter(
         "upper(trim(order_status)) = 'PAID' AND date_format(placed_at, 'yyyy-MM') = '2024-05'")
     assert sorted(one.select(*qc.ORDER_COLUMNS).collect()) == sorted(direct.collect())

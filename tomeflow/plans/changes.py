@@ -491,10 +491,14 @@ SELECT * FROM j WHERE operation IS NOT NULL
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True when ``path`` holds a readable table (a missing folder raises on read)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
