@@ -63,3 +63,14 @@ def test_approx_quartiles_within_rank_error(spark, request, which):
         hi = n - 1 - prices[::-1].index(value)
         target = p * n
         assert lo - 0.01 * n <= target <= hi + 1 + 0.01 * n
+
+
+@pytest.mark.parametrize("which", ["odd", "sf01"])
+def test_sales_by_attribute_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(orp.sales_by_attribute(spark, folder), folder, orp.SALES_BY_ATTRIBUTE_SQL)
+
+
+def test_sales_by_calendar_attributes_equal_calendar_report(spark, odd):
+    got = orp.sales_by_attribute(spark, odd, ("year", "quarter", "is_weekend"))
+    assert sorted(got.collect()) == sorted(orp.sales_by_calendar(spark, odd).collect())

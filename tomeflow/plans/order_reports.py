@@ -895,3 +895,63 @@ SELECT fi.order_id, upper(trim(o.order_status)) AS order_status, count(*) AS lin
        CAST(sum(net + tax) AS DECIMAL(38,2)) AS final_amount
 FROM fi JOIN book_orders o USING (order_id) GROUP BY fi.order_id, o.order_status
 """
+
+
+# ------------------------------------------------------------ sales_by_attribute
+
+def _attribute_columns():
+    return {
+        "year": F.year("placed_at"),
+        "quarter": F.quarter("placed_at"),
+        "month": F.month("placed_at"),
+        "is_weekend": iso_weekday(F.to_date("placed_at")) >= 6,
+        "genre": F.col("genre"),
+        "publisher": F.col("publisher"),
+        "author_country": F.col("author_country"),
+        "country": F.col("country"),
+        "city": F.col("city"),
+        "segment": F.col("segment"),
+    }
+
+
+def sales_by_attribute(spark: SparkSession, folder: str,
+                       attrs: tuple[str, ...] = ("publisher", "country")) -> DataFrame:
+    """Sold revenue and units grouped by any chosen attributes.
+
+    Attributes: ``year``, ``quarter``, ``month``, ``is_weekend`` (of the UTC
+    placement time), ``genre``, ``publisher``, ``author_country`` (of the
+    book; unknown books give NULL), ``country``, ``city``, ``segment`` (of
+    the customer; unknown customers give NULL). Sold lines of placed orders.
+    """
+    table = _attribute_columns()
+    unknown = [a for a in attrs if a not in table]
+    if unknown:
+        raise ValueError(f"unknown attributes: {unknown}")
+    books = read_table(spark, folder, "books").select(
+        "book_id", "author_id", normalize_text("genre", "lower").alias("genre"),
+        normalize_text("publisher").alias("publisher"),
+    )
+    authors = read_table(spark, folder, "authors").select("author_id", "author_country")
+    shoppers = read_table(spark, folder, "shoppers").select(
+        "customer_id", upper_code("country").alias("country"), normalize_text("city").alias("city"),
+        upper_code("segment").alias("segment"),
+    )
+    sold = (
+        inputs.sold_lines(spark, folder)
+        .filter(F.col("placed_at").isNotNull())
+        .join(books.join(authors, "author_id", "left"), "book_id", "left")
+        .join(shoppers, "customer_id", "left")
+    )
+    return sold.groupBy(*[table[a].alias(a) for a in attrs]).agg(
+        F.sum("line_total").cast("decimal(38,2)").alias("revenue"),
+        F.sum("quantity").cast("long").alias("units"),
+    )
+
+
+SALES_BY_ATTRIBUTE_SQL = _SOLD_LINES_SQL + """
+SELECT trim(b.publisher) AS publisher, upper(trim(s.country)) AS country,
+       CAST(sum(line_total) AS DECIMAL(38,2)) AS revenue, CAST(sum(quantity) AS BIGINT) AS units
+FROM sl LEFT JOIN books b USING (book_id) LEFT JOIN shoppers s ON s.customer_id = sl.customer_id
+WHERE sl.placed_at IS NOT NULL
+GROUP BY 1, 2
+"""
