@@ -64,9 +64,16 @@ def clean_exports(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One cleaned export row per order id: the latest export."""
-    return latest_per_key(clean_exports(raw_exports(spark, folder)), ["order_id"], ["exported_at"])
+def latest_exports(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """One cleaned export row per order id: the latest export.
+
+    ``columns`` limits the cleaned columns carried through the per-key
+    aggregate (and so through its shuffle) to the ones a report needs.
+    """
+    clean = clean_exports(raw_exports(spark, folder))
+    if columns is not None:
+        clean = clean.select("order_id", "exported_at", *[c for c in columns if c not in ("order_id", "exported_at")])
+    return latest_per_key(clean, ["order_id"], ["exported_at"])
 
 
 def paid_export_revenue_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +81,9 @@ def paid_export_revenue_rows(spark: SparkSession, folder: str) -> DataFrame:
 
     Adds ``revenue = quantity * price_each``.
     """
+    needed = ["status_clean", "qty", "price", "country_clean", "order_day", "customer_key"]
     return (
-        latest_exports(spark, folder)
+        latest_exports(spark, folder, needed)
         .filter((F.col("status_clean") == "PAID") & F.col("qty").isNotNull() & F.col("price").isNotNull())
         .withColumn("revenue", (F.col("qty").cast("decimal(10,0)") * F.col("price")))
     )
@@ -96,7 +104,9 @@ def export_validity(clean: DataFrame) -> DataFrame:
 def valid_paid_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Valid PAID export rows, one per order id (latest export)."""
     flagged = export_validity(clean_exports(raw_exports(spark, folder)))
-    kept = flagged.filter(F.col("is_valid") & (F.col("status_clean") == "PAID")).drop("is_valid")
+    kept = flagged.filter(F.col("is_valid") & (F.col("status_clean") == "PAID")).select(
+        "order_id", "exported_at", "order_day", "channel_clean", "amount_dec"
+    )
     return latest_per_key(kept, ["order_id"], ["exported_at"])
 
 

@@ -30,7 +30,9 @@ GROUP = ["order_day", "channel_clean"]
 
 def _valid_paid(batch: DataFrame) -> DataFrame:
     flagged = inputs.export_validity(inputs.clean_exports(batch))
-    kept = flagged.filter(F.col("is_valid") & (F.col("status_clean") == "PAID")).drop("is_valid")
+    kept = flagged.filter(F.col("is_valid") & (F.col("status_clean") == "PAID")).select(
+        "order_id", "exported_at", "order_day", "channel_clean", "amount_dec"
+    )
     return latest_per_key(kept, ["order_id"], ["exported_at"])
 
 
