@@ -146,3 +146,32 @@ def test_dropped_plus_loaded_is_every_line(spark, odd):
     loaded = wh.load_fact_order_line(spark, odd).count()
     distinct = spark.read.parquet(f"{odd}/order_lines.parquet").select("order_item_id").distinct().count()
     assert dropped + loaded == distinct and dropped > 0
+
+
+@pytest.mark.parametrize("which", ["odd", "sf01"])
+def test_fact_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(wh.load_fact_order_line(spark, folder), folder, wh.LOAD_FACT_ORDER_LINE_SQL)
+
+
+def test_segment_history_matches_brute_force(spark, odd):
+    dim = wh.scd6_customer_dimension(spark, odd).collect()
+    versions = {}
+    for v in dim:
+        versions.setdefault(v["customer_id"], []).append(v)
+    got = {r["order_item_id"]: r for r in wh.segment_history_report(spark, odd).collect()}
+    orders = {r["order_id"]: r for r in spark.read.parquet(f"{odd}/book_orders.parquet").collect()}
+    lines = {r["order_item_id"]: r for r in spark.read.parquet(f"{odd}/order_lines.parquet").collect()}
+    expected = {}
+    for item, line in lines.items():
+        o = orders.get(line["order_id"])
+        if o is None or o["placed_at"] is None or o["customer_id"] not in versions:
+            continue
+        vs = versions[o["customer_id"]]
+        hit = [v for v in vs if v["valid_from"] <= o["placed_at"] and (v["valid_to"] is None or o["placed_at"] < v["valid_to"])]
+        cur = [v for v in vs if v["is_current"]][0]
+        expected[item] = (hit[0]["segment"] if hit else None, cur["segment"], hit[0]["previous_segment"] if hit else None)
+    assert set(got) == set(expected)
+    for item, want in expected.items():
+        r = got[item]
+        assert (r["segment_at_order"], r["current_segment"], r["previous_segment"]) == want

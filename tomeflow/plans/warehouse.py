@@ -485,3 +485,22 @@ SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
        isodow(full_date) >= 6 AS is_weekend
 FROM d
 """
+
+
+LOAD_FACT_ORDER_LINE_SQL = """
+WITH u AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, extracted_at
+                                              ORDER BY updated_at DESC NULLS LAST, update_id DESC) rn
+                 FROM shopper_updates) WHERE rn = 1
+),
+c AS (SELECT customer_id FROM shoppers UNION SELECT customer_id FROM u WHERE NOT is_deleted),
+b AS (SELECT b.book_id FROM books b JOIN authors a USING (author_id)),
+l AS (SELECT DISTINCT order_item_id, order_id, book_id, quantity, price_each FROM order_lines)
+SELECT l.order_item_id, l.order_id, o.customer_id, l.book_id,
+       CAST(strftime(timezone('UTC', o.placed_at), '%Y%m%d') AS INTEGER) AS date_key,
+       upper(trim(o.order_status)) AS order_status, l.quantity, l.price_each,
+       CAST(CAST(l.quantity AS DECIMAL(10,0)) * l.price_each AS DECIMAL(12,2)) AS line_total, o.placed_at
+FROM l JOIN book_orders o USING (order_id)
+WHERE o.placed_at IS NOT NULL AND o.customer_id IN (SELECT customer_id FROM c)
+  AND l.book_id IN (SELECT book_id FROM b)
+"""
