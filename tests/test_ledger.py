@@ -73,3 +73,12 @@ def test_outbox_publishes_once(spark, odd, tmp_path):
     second = ledger.publish_events(spark, events, str(tmp_path / "state"), str(tmp_path / "sink"), "2025-01-02 00:00:00")
     assert second.count() == 0
     assert spark.read.parquet(str(tmp_path / "sink")).count() == n
+
+
+def test_rejected_requests_have_reasons(spark, odd):
+    rejected = ledger.rejected_transfers(spark, odd)
+    reasons = {r["reject_reason"] for r in rejected.collect()}
+    assert reasons <= {"AMOUNT_MISSING", "AMOUNT_NOT_POSITIVE", "SAME_ACCOUNT", "UNKNOWN_SENDER"} and reasons
+    valid = ledger.settle_transfers(spark, odd).count()
+    distinct = spark.read.parquet(f"{odd}/transfer_requests.parquet").select("transfer_id").distinct().count()
+    assert valid + rejected.count() == distinct

@@ -30,7 +30,8 @@ def settle_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid transfer requests with the reason they were rejected."""
-    return settled_transfers(spark, folder)[1]
+    requests, accounts = _inputs(spark, folder)
+    return settlement.validate_requests(requests, accounts)[1]
 
 
 def account_balances_after_settlement(spark: SparkSession, folder: str) -> DataFrame:
