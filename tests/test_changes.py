@@ -75,3 +75,26 @@ def test_silver_merge_is_idempotent_and_ignores_stale(spark, sf01):
     early = ch.order_change_events(lines.filter(F.col("captured_at") <= cut))
     stepwise = ch.merge_order_changes(ch.merge_order_changes(None, late), early)
     assert sorted(stepwise.collect()) == sorted(once.collect())
+
+
+def test_same_delete_read_twice_keeps_first_capture(spark):
+    # Made-up change lines for this test: one order inserted, then deleted; the delete is read twice.
+    rows = [
+        ("s", "0/10", 1, "table shop.orders_source: INSERT: order_id[bigint]:5 customer_id[bigint]:1 "
+         "order_status[text]:'NEW' amount[numeric]:1.00 created_at[timestamp with time zone]:'2024-01-01 00:00:00+00' "
+         "updated_at[timestamp with time zone]:'2024-01-01 00:00:00+00'", "2024-01-01 00:00:01"),
+        ("s", "0/20", 2, "table shop.orders_source: DELETE: order_id[bigint]:5 customer_id[bigint]:1 "
+         "order_status[text]:'NEW' amount[numeric]:1.00 created_at[timestamp with time zone]:'2024-01-01 00:00:00+00' "
+         "updated_at[timestamp with time zone]:'2024-01-01 00:00:00+00'", "2024-01-02 00:00:00"),
+    ]
+    cols = "slot_name string, lsn string, xid bigint, data string, captured_at string"
+    log = spark.createDataFrame(rows, cols).withColumn("captured_at", F.to_timestamp("captured_at"))
+    reread = log.filter("xid = 2").withColumn("captured_at", F.to_timestamp(F.lit("2024-01-02 00:10:00")))
+    lines = lambda df: ch.cdc.classify_changes(df, ch.ORDERS_TABLE)
+    first = ch.merge_order_changes(None, ch.order_change_events(lines(log)))
+    later = ch.merge_order_changes(first, ch.order_change_events(lines(reread)))
+    other_order = ch.merge_order_changes(ch.merge_order_changes(None, ch.order_change_events(lines(reread))),
+                                         ch.order_change_events(lines(log)))
+    for df in (later, other_order):
+        row = df.collect()[0]
+        assert row["is_deleted"] and str(row["deleted_at"]) == "2024-01-02 00:00:00"

@@ -46,3 +46,21 @@ def test_export_stream_updates_old_days(spark, odd, tmp_path):
     _deliver(spark, files[2:], watched)
     got = stream_exports.stream_daily_channel_sales(spark, watched, state)
     assert _rows(got) == _rows(export_reports.export_daily_channel_sales(spark, odd))
+
+
+def test_order_stream_from_snapshot_then_live_changes(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    log = spark.read.parquet(f"{sf01}/change_log.parquet")
+    cut = log.agg(F.percentile_approx("captured_at", 0.4)).first()[0]
+    early, late = log.filter(F.col("captured_at") <= cut), log.filter(F.col("captured_at") > cut)
+    # The snapshot is the silver state built from the changes captured up to the cut.
+    early_lines = changes.cdc.classify_changes(changes.cdc.distinct_changes(early), changes.ORDERS_TABLE)
+    snapshot = changes.merge_order_changes(None, changes.order_change_events(early_lines))
+    files = _land(spark, late, "captured_at", str(tmp_path))
+    watched, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _deliver(spark, files[:1], watched)
+    stream_changes.stream_order_changes(spark, watched, state, snapshot=snapshot)
+    _deliver(spark, files[1:], watched)
+    got = stream_changes.stream_order_changes(spark, watched, state, snapshot=snapshot)
+    assert _rows(got) == _rows(changes.apply_order_changes_to_silver(spark, sf01))

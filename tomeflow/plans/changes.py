@@ -298,7 +298,9 @@ def merge_order_changes(silver: DataFrame | None, events: DataFrame) -> DataFram
             {"lsn_key": lsn_key("source_lsn"), "_line": F.lit(None).cast("string")}
         )
         cand = cur.unionByName(cand)
-    best = cdc.latest_by_position(cand, "order_id", "lsn_key", tie=["_line"])
+    # The same change read twice has one position; its earliest capture is the deletion time.
+    cand = cand.withColumn("_first_capture", -F.coalesce(F.unix_micros("deleted_at"), F.lit(0)))
+    best = cdc.latest_by_position(cand, "order_id", "lsn_key", tie=["_first_capture", "_line"])
     return best.select(*SILVER_ORDER_COLUMNS)
 
 
