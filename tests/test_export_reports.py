@@ -65,3 +65,9 @@ def test_merge_batches_in_order_equals_one_merge(spark, odd):
         lo = hi
     once = er.upsert_exported_orders(spark, odd)
     assert sorted(target.collect()) == sorted(once.collect())
+
+
+@pytest.mark.parametrize("which", ["odd", "sf01"])
+def test_pandas_api_form_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(er.monthly_revenue_by_country_pandas_api(spark, folder), folder, er.MONTHLY_REVENUE_BY_COUNTRY_SQL)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_label, month_start
+from ..functions.dates import month_start
 
 #: Upper bound on the number of pivot columns collected from the data.
 MAX_PIVOT_VALUES = 10_000
@@ -51,10 +51,6 @@ def melt(df: DataFrame, ids: Sequence[str], var_name: str, value_name: str) -> D
     return df.unpivot(list(ids), cols, var_name, value_name)
 
 
-def monthly_label(ts: str | Column) -> Column:
-    return month_label(ts)
-
-
 def group_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], predicate: Column) -> DataFrame:
     """Grouped aggregates filtered on an aggregate (``HAVING``)."""
     return df.groupBy(*keys).agg(*aggs).filter(predicate)

@@ -97,6 +97,20 @@ def monthly_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return _monthly_paid_groups(spark, folder).select("country", "month", "revenue")
 
 
+def monthly_revenue_by_country_pandas_api(spark: SparkSession, folder: str) -> DataFrame:
+    """``monthly_revenue_by_country`` written with the pandas API on Spark.
+
+    The pandas-style calls build the same distributed plan (grouped sum,
+    no data on the driver); the result is handed back as a DataFrame.
+    """
+    paid = inputs.paid_export_revenue_rows(spark, folder).filter(F.col("order_day").isNotNull()).select(
+        F.col("country_clean").alias("country"), month_label("order_day").alias("month"), "revenue"
+    )
+    psdf = paid.pandas_api()
+    grouped = psdf.groupby(["country", "month"], dropna=False)["revenue"].sum().reset_index()
+    return grouped.to_spark().select("country", "month", F.col("revenue").cast("decimal(38,2)").alias("revenue"))
+
+
 # ---------------------------------------------------- best_month_per_country
 
 def best_month_per_country(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_date
-from ..functions.money import line_amount
 from ..functions.text import normalize_text, read_bigint, read_decimal, read_int, upper_code
 from ..operators.relational import latest_per_key
 from ..sources.tables import read_table
@@ -159,10 +158,6 @@ def sold_lines(spark: SparkSession, folder: str) -> DataFrame:
     return valid_lines(spark, folder).join(orders, "order_id")
 
 
-def line_amount_expr():
-    return line_amount("quantity", "price_each")
-
-
 def apply_order_rules(clean: DataFrame, as_of=None) -> DataFrame:
     """Business rules on cleaned export rows: ``amount_band`` (HIGH from 200, else
     STANDARD, NULL amounts included), ``is_paid`` and ``processed_at``; keeps paid
