@@ -175,3 +175,13 @@ def test_segment_history_matches_brute_force(spark, odd):
     for item, want in expected.items():
         r = got[item]
         assert (r["segment_at_order"], r["current_segment"], r["previous_segment"]) == want
+
+
+def test_segment_migration_counts_version_changes(spark, odd):
+    moves = wh.customer_segment_migration(spark, odd)
+    dim = sorted(wh.scd2_customer_dimension(spark, odd).collect(), key=lambda r: (r["customer_id"], r["valid_from"]))
+    expected = 0
+    for prev, cur in zip(dim, dim[1:]):
+        if prev["customer_id"] == cur["customer_id"] and prev["segment"] is not None and prev["segment"] != cur["segment"]:
+            expected += 1
+    assert moves.agg(F.sum("customers")).first()[0] == expected > 0

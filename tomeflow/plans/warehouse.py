@@ -504,3 +504,18 @@ FROM l JOIN book_orders o USING (order_id)
 WHERE o.placed_at IS NOT NULL AND o.customer_id IN (SELECT customer_id FROM c)
   AND l.book_id IN (SELECT book_id FROM b)
 """
+
+
+def customer_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers moving between segments per month, from the type 2 dimension.
+
+    A move is a version whose segment differs from the previous version's;
+    it is counted in the UTC month the new version starts.
+    """
+    dim = scd6_columns(scd2_customer_dimension(spark, folder), "customer_id", "segment")
+    moves = dim.filter(F.col("previous_segment").isNotNull() & ~F.col("segment").eqNullSafe(F.col("previous_segment")))
+    return moves.groupBy(
+        F.trunc(F.to_date("valid_from"), "month").alias("month"),
+        F.col("previous_segment").alias("from_segment"),
+        F.col("segment").alias("to_segment"),
+    ).agg(F.countDistinct("customer_id").alias("customers"))
