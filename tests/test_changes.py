@@ -98,3 +98,9 @@ def test_same_delete_read_twice_keeps_first_capture(spark):
     for df in (later, other_order):
         row = df.collect()[0]
         assert row["is_deleted"] and str(row["deleted_at"]) == "2024-01-02 00:00:00"
+
+
+@pytest.mark.parametrize("which", ["odd", "sf01"])
+def test_unreadable_messages_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(ch.unreadable_customer_messages(spark, folder), folder, ch.UNREADABLE_CUSTOMER_MESSAGES_SQL)

@@ -82,3 +82,26 @@ def test_rejected_requests_have_reasons(spark, odd):
     valid = ledger.settle_transfers(spark, odd).count()
     distinct = spark.read.parquet(f"{odd}/transfer_requests.parquet").select("transfer_id").distinct().count()
     assert valid + rejected.count() == distinct
+
+
+def test_balances_and_events_match_brute_force(spark, odd):
+    requests = spark.read.parquet(f"{odd}/transfer_requests.parquet").collect()
+    accounts = spark.read.parquet(f"{odd}/bank_accounts.parquet").collect()
+    status = _brute(requests, accounts)
+    by_id = {r["transfer_id"]: r for r in requests}
+    closing = {a["account_id"]: a["balance"] for a in accounts}
+    events = {}
+    for tid, st in status.items():
+        r = by_id[tid]
+        kinds = ["TransferRequested"] + (["MoneyDebited"] if st != "PENDING" else [])
+        kinds += ["MoneyCredited"] if st == "COMPLETED" else ["MoneyRefunded"] if st == "COMPENSATED" else []
+        events[tid] = sorted(kinds)
+        if st == "COMPLETED":
+            closing[r["from_account_id"]] -= r["amount"]
+            closing[r["to_account_id"]] += r["amount"]
+    got = {r["account_id"]: r["closing_balance"] for r in ledger.account_balances_after_settlement(spark, odd).collect()}
+    assert got == closing
+    got_events = {}
+    for r in ledger.transfer_outbox_events(spark, odd).collect():
+        got_events.setdefault(r["aggregate_id"], []).append(r["event_type"])
+    assert {k: sorted(v) for k, v in got_events.items()} == events

@@ -185,3 +185,9 @@ def test_segment_migration_counts_version_changes(spark, odd):
         if prev["customer_id"] == cur["customer_id"] and prev["segment"] is not None and prev["segment"] != cur["segment"]:
             expected += 1
     assert moves.agg(F.sum("customers")).first()[0] == expected > 0
+
+
+@pytest.mark.parametrize("which", ["odd", "sf01"])
+def test_restricted_deletes_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(wh.restricted_deletes(spark, folder), folder, wh.RESTRICTED_DELETES_SQL)

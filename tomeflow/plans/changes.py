@@ -514,3 +514,9 @@ def unreadable_customer_messages_from(messages: DataFrame) -> DataFrame:
     return cdc.unreadable_messages(messages).select(
         "topic", "kafka_partition", "kafka_offset", "msg_value", "received_at"
     )
+
+
+UNREADABLE_CUSTOMER_MESSAGES_SQL = """
+SELECT topic, kafka_partition, kafka_offset, msg_value, received_at FROM cdc_messages
+WHERE msg_value IS NOT NULL AND NOT json_valid(msg_value)
+"""

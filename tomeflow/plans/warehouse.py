@@ -519,3 +519,12 @@ def customer_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
         F.col("previous_segment").alias("from_segment"),
         F.col("segment").alias("to_segment"),
     ).agg(F.countDistinct("customer_id").alias("customers"))
+
+
+RESTRICTED_DELETES_SQL = """
+WITH g AS (
+  SELECT customer_id FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC, update_id DESC) rn
+                           FROM shopper_updates) WHERE rn = 1 AND is_deleted
+)
+SELECT customer_id FROM g WHERE customer_id IN (SELECT customer_id FROM book_orders)
+"""
