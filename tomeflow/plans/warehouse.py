@@ -300,23 +300,27 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     )
     loadable, dropped = split_fact_rows(cands)
 
-    def measures(df: DataFrame, prefix: str) -> DataFrame:
+    def measures(df: DataFrame, layer: str) -> DataFrame:
         return df.agg(
-            F.count(F.lit(1)).cast("decimal(38,2)").alias(f"{prefix}row_count"),
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("decimal(38,2)").alias(f"{prefix}units"),
-            F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(38,2)").alias(f"{prefix}revenue"),
-        )
+            F.count(F.lit(1)).cast("decimal(38,2)").alias("row_count"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("decimal(38,2)").alias("units"),
+            F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        ).withColumn("layer", F.lit(layer))
 
     valid = inputs.valid_lines(spark, folder).withColumn("line_total", line_amount("quantity", "price_each"))
-    silver, gold, drop = measures(valid, "s_"), measures(loadable, "g_"), measures(dropped, "d_")
-    stack = []
-    for m in ("row_count", "units", "revenue"):
-        stack.append(F.struct(F.lit(m).alias("measure"), silver.select(f"s_{m}").scalar().alias("silver_value"),
-                              gold.select(f"g_{m}").scalar().alias("gold_value"),
-                              drop.select(f"d_{m}").scalar().alias("dropped_value")))
-    one = spark.range(1).select(F.explode(F.array(*stack)).alias("r")).select("r.*")
-    return one.withColumn(
-        "within", (F.col("silver_value") - F.col("gold_value") - F.col("dropped_value")) == 0
+    # Each layer is aggregated once; the three one-row results are reshaped
+    # into one row per measure (9 values in all).
+    layers = measures(valid, "silver").unionByName(measures(loadable, "gold")).unionByName(
+        measures(dropped, "dropped")
+    )
+    long = layers.unpivot("layer", ["row_count", "units", "revenue"], "measure", "value")
+    wide = long.groupBy("measure").pivot("layer", ["silver", "gold", "dropped"]).agg(F.first("value"))
+    return wide.select(
+        "measure",
+        F.col("silver").alias("silver_value"),
+        F.col("gold").alias("gold_value"),
+        F.col("dropped").alias("dropped_value"),
+        ((F.col("silver") - F.col("gold") - F.col("dropped")) == 0).alias("within"),
     )
 
 
