@@ -134,3 +134,13 @@ def test_keyed_scan_with_one_hot_key_matches_plain_windows(spark):
     })
     cols = ["k", "t", "v", "run", "prev", "rn"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_row_numbers_are_consistent_on_shuffled_input(spark):
+    # The input comes out of a shuffle, so a second evaluation could see rows
+    # in another order and cut range partitions differently.
+    base = spark.range(20_000).select((F.col("id") * 7 % 5003).alias("k"), F.col("id"))
+    grouped = base.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top"))
+    numbered = global_row_number(grouped, ["k"], "rn", num_partitions=13).collect()
+    assert sorted(r.rn for r in numbered) == list(range(1, len(numbered) + 1))
+    assert [r.k for r in sorted(numbered, key=lambda r: r.rn)] == sorted(r.k for r in numbered)
