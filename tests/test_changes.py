@@ -104,3 +104,21 @@ def test_same_delete_read_twice_keeps_first_capture(spark):
 def test_unreadable_messages_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(ch.unreadable_customer_messages(spark, folder), folder, ch.UNREADABLE_CUSTOMER_MESSAGES_SQL)
+
+
+def test_status_transitions_match_python(spark, odd):
+    events = ch.order_change_events(ch.order_change_lines(spark, odd)).filter("NOT is_deleted").collect()
+    by_order = {}
+    for e in events:
+        by_order.setdefault(e["order_id"], []).append(e)
+    want = {}
+    for rows in by_order.values():
+        rows.sort(key=lambda r: r["lsn_key"])
+        for prev, cur in zip(rows, rows[1:]):
+            if cur["order_status"] != prev["order_status"]:
+                key = (cur["updated_at"].replace(day=1).date() if cur["updated_at"] else None,
+                       prev["order_status"], cur["order_status"])
+                want[key] = want.get(key, 0) + 1
+    got = {(r["month"], r["from_status"], r["to_status"]): r["transitions"]
+           for r in ch.order_status_transitions(spark, odd).collect()}
+    assert got == want and got

@@ -520,3 +520,27 @@ UNREADABLE_CUSTOMER_MESSAGES_SQL = """
 SELECT topic, kafka_partition, kafka_offset, msg_value, received_at FROM cdc_messages
 WHERE msg_value IS NOT NULL AND NOT json_valid(msg_value)
 """
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Order status changes per month from the change log, with time spent in the old status.
+
+    Each order's distinct changes are taken in log order (skew-safe keyed
+    scan per order); a transition is a change whose status differs from the
+    previous change's status. Counted in the UTC month of the new row's
+    ``updated_at``, with the mean hours between the two updates.
+    """
+    from ..operators.windows import keyed_scan
+
+    events = order_change_events(order_change_lines(spark, folder)).filter(~F.col("is_deleted")).select(
+        "order_id", "lsn_key", "order_status", "updated_at"
+    )
+    scanned = keyed_scan(events, "order_id", ["lsn_key"],
+                         lags={"prev_status": "order_status", "prev_updated_at": "updated_at"})
+    moves = scanned.filter(F.col("prev_status").isNotNull() & ~F.col("order_status").eqNullSafe(F.col("prev_status")))
+    hours = (F.col("updated_at").cast("double") - F.col("prev_updated_at").cast("double")) / 3600.0
+    return moves.groupBy(
+        F.trunc(F.to_date("updated_at"), "month").alias("month"),
+        F.col("prev_status").alias("from_status"),
+        F.col("order_status").alias("to_status"),
+    ).agg(F.count(F.lit(1)).alias("transitions"), F.round(F.avg(hours), 6).alias("avg_hours_in_from_status"))
