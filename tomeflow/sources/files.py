@@ -41,8 +41,18 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Headered CSV, one file per partition, no index column."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Headered CSV, one file per partition, no index column.
+
+    Leading and trailing spaces are kept (Spark's CSV writer trims them by
+    default), so raw text survives a round trip.
+    """
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -50,12 +60,14 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     return spark.createDataFrame(list(rows), schema)
 
 
-def save_table(df: DataFrame, name: str, mode: str = "errorifexists") -> DataFrame:
-    """Save as a catalog table ``database.table`` (creating the database) and scan it back."""
+def save_table(df: DataFrame, name: str, mode: str = "errorifexists", location: str | None = None) -> DataFrame:
+    """Save as a catalog table ``database.table`` (creating the database, optionally at
+    ``location``) and scan it back by name."""
     spark = df.sparkSession
     if "." in name:
         database = name.split(".", 1)[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     df.write.mode(mode).format("parquet").saveAsTable(name)
     return spark.table(name)
 
@@ -145,7 +157,7 @@ def generate_orders(
     One uniform draw per row, hashed from the id and ``seed`` so reruns and
     recomputed partitions agree, picks the status by cumulative weight.
     """
-    draw = (F.abs(F.xxhash64(F.col("id"), F.lit(seed))) % 1_000_000) / 1_000_000.0
+    draw = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(1_000_000)) / 1_000_000.0
     status = None
     upper = 0.0
     for name, weight in weights:
@@ -156,7 +168,7 @@ def generate_orders(
             else status.when(draw < upper, F.lit(name))
         )
     status = status.otherwise(F.lit(weights[-1][0]))
-    offset = (F.abs(F.xxhash64(F.col("id"), F.lit(seed + 1))) % (days * 86400)).cast("long")
+    offset = F.pmod(F.xxhash64(F.col("id"), F.lit(seed + 1)), F.lit(days * 86400)).cast("long")
     placed = F.timestamp_seconds(F.unix_timestamp(F.lit(end).cast("timestamp")) - offset)
     return spark.range(1, n + 1).select(
         F.col("id"), placed.alias("placed_at"), status.alias("status")
