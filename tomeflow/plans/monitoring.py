@@ -100,15 +100,17 @@ def load_with_metrics(flagged: DataFrame, good_path: str, pipeline: str) -> dict
 def load_health_report(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery lag, layer counts, errors, duplicates, last arrival and freshness per feed.
 
-    For the change log the lag of an order change is its capture time minus
-    the row's ``updated_at``; for the message bus it is the receive time
+    For the change log the lag of an inserted or updated order is its
+    capture time minus the new row's ``updated_at``; for the message bus it is the receive time
     minus the event time. ``meets_target`` holds when the 95th percentile
     lag is within the five-minute source-to-bronze target.
     """
     log = read_table(spark, folder, "change_log")
     lines = cdc.classify_changes(log, ch.ORDERS_TABLE)
     typed = ch.typed_order_changes(lines)
-    event_at = F.coalesce(F.col("new_updated_at"), F.col("old_updated_at"))
+    # A DELETE carries the old row, whose updated_at is not the delete time,
+    # so only inserts and updates have an event time to measure lag from.
+    event_at = F.when(F.col("operation") != "DELETE", F.col("new_updated_at"))
     log_lag = (F.col("captured_at").cast("double") - event_at.cast("double"))
     bronze_keys = lines.select("slot_name", "lsn", "xid", "change_hash").distinct()
     silver_keys = ch.order_change_events(lines).select("order_id").distinct()
