@@ -74,3 +74,9 @@ def test_sales_by_attribute_matches_sql(spark, request, which):
 def test_sales_by_calendar_attributes_equal_calendar_report(spark, odd):
     got = orp.sales_by_attribute(spark, odd, ("year", "quarter", "is_weekend"))
     assert sorted(got.collect()) == sorted(orp.sales_by_calendar(spark, odd).collect())
+
+
+@pytest.mark.parametrize("which", ["odd", "sf01"])
+def test_repeat_purchase_rate_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(orp.repeat_purchase_rate(spark, folder), folder, orp.REPEAT_PURCHASE_RATE_SQL)

@@ -955,3 +955,62 @@ FROM sl LEFT JOIN books b USING (book_id) LEFT JOIN shoppers s ON s.customer_id
 WHERE sl.placed_at IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------- repeat_purchase_rate
+
+REPEAT_WINDOWS = (30, 60, 90)
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first-order-month cohort that orders again within 30, 60 and 90 days.
+
+    All statuses; orders without a placement time are ignored. A customer's
+    first and second orders are the two earliest by placement time, then
+    order id; the per-customer top-two is cut before the shuffle, so a
+    customer with very many orders sends at most two rows per task. The
+    second order counts when placed at most N days after the first.
+    """
+    orders = read_table(spark, folder, "book_orders").filter(F.col("placed_at").isNotNull()).select(
+        "customer_id", "order_id", "placed_at"
+    )
+    firsts = top_n_per_group(orders, ["customer_id"], [F.col("placed_at"), F.col("order_id")], 2, "nth")
+    pair = firsts.groupBy("customer_id").agg(
+        F.min(F.when(F.col("nth") == 1, F.col("placed_at"))).alias("first_at"),
+        F.min(F.when(F.col("nth") == 2, F.col("placed_at"))).alias("second_at"),
+    )
+    gap = F.col("second_at") - F.col("first_at")
+    flags = {f"r{n}": (gap <= F.expr(f"INTERVAL {n} DAYS")) for n in REPEAT_WINDOWS}
+    per_cohort = pair.groupBy(month_start("first_at").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in flags.items()],
+    )
+    return per_cohort.select(
+        "cohort_month", "customers",
+        *[exact_percent(f"r{n}", "customers").cast("decimal(5,2)").alias(f"repeat_{n}d_pct") for n in REPEAT_WINDOWS],
+    )
+
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH o AS (
+  SELECT customer_id, placed_at,
+         row_number() OVER (PARTITION BY customer_id ORDER BY placed_at, order_id) AS nth
+  FROM book_orders WHERE placed_at IS NOT NULL
+),
+p AS (
+  SELECT customer_id, min(placed_at) FILTER (WHERE nth = 1) AS first_at, min(placed_at) FILTER (WHERE nth = 2) AS second_at
+  FROM o WHERE nth <= 2 GROUP BY customer_id
+),
+c AS (
+  SELECT CAST(date_trunc('month', CAST(timezone('UTC', first_at) AS DATE)) AS DATE) AS cohort_month, count(*) AS customers,
+         count(*) FILTER (WHERE second_at - first_at <= INTERVAL 30 DAYS) AS r30,
+         count(*) FILTER (WHERE second_at - first_at <= INTERVAL 60 DAYS) AS r60,
+         count(*) FILTER (WHERE second_at - first_at <= INTERVAL 90 DAYS) AS r90
+  FROM p GROUP BY 1
+)
+SELECT cohort_month, customers,
+       CAST(CAST((r30 * 20000 + customers) // (2 * customers) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) AS repeat_30d_pct,
+       CAST(CAST((r60 * 20000 + customers) // (2 * customers) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) AS repeat_60d_pct,
+       CAST(CAST((r90 * 20000 + customers) // (2 * customers) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) AS repeat_90d_pct
+FROM c
+"""
