@@ -256,7 +256,7 @@ def apply_retention(spark: SparkSession, folder: str, as_of=None, days: int = 90
 
 APPLY_RETENTION_SQL = """
 SELECT slot_name, lsn, xid, data, captured_at FROM change_log
-WHERE captured_at >= (SELECT max(captured_at) FROM change_log) - INTERVAL 90 DAYS
+WHERE timezone('UTC', captured_at) >= (SELECT timezone('UTC', max(captured_at)) FROM change_log) - INTERVAL 90 DAYS
 """
 
 

@@ -355,7 +355,7 @@ LATEST_ORDERS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY placed_at DESC, order_id DESC) AS INTEGER) AS position,
        order_id, customer_id, order_status, placed_at
 FROM book_orders
-WHERE placed_at >= (SELECT max(placed_at) FROM book_orders) - INTERVAL 30 DAYS
+WHERE timezone('UTC', placed_at) >= (SELECT timezone('UTC', max(placed_at)) FROM book_orders) - INTERVAL 30 DAYS
 ORDER BY placed_at DESC, order_id DESC LIMIT 100
 """
 
@@ -390,7 +390,7 @@ def trailing_period_orders(spark: SparkSession, folder: str, days: int = 30) ->
 
 TRAILING_PERIOD_ORDERS_SQL = """
 SELECT order_id, customer_id, order_status, placed_at, channel FROM book_orders
-WHERE placed_at >= (SELECT max(placed_at) FROM book_orders) - INTERVAL 30 DAYS
+WHERE timezone('UTC', placed_at) >= (SELECT timezone('UTC', max(placed_at)) FROM book_orders) - INTERVAL 30 DAYS
 """
 
 
@@ -1003,9 +1003,9 @@ p AS (
 ),
 c AS (
   SELECT CAST(date_trunc('month', CAST(timezone('UTC', first_at) AS DATE)) AS DATE) AS cohort_month, count(*) AS customers,
-         count(*) FILTER (WHERE second_at - first_at <= INTERVAL 30 DAYS) AS r30,
-         count(*) FILTER (WHERE second_at - first_at <= INTERVAL 60 DAYS) AS r60,
-         count(*) FILTER (WHERE second_at - first_at <= INTERVAL 90 DAYS) AS r90
+         count(*) FILTER (WHERE timezone('UTC', second_at) <= timezone('UTC', first_at) + INTERVAL 30 DAYS) AS r30,
+         count(*) FILTER (WHERE timezone('UTC', second_at) <= timezone('UTC', first_at) + INTERVAL 60 DAYS) AS r60,
+         count(*) FILTER (WHERE timezone('UTC', second_at) <= timezone('UTC', first_at) + INTERVAL 90 DAYS) AS r90
   FROM p GROUP BY 1
 )
 SELECT cohort_month, customers,
