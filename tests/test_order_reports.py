@@ -80,3 +80,9 @@ def test_sales_by_calendar_attributes_equal_calendar_report(spark, odd):
 def test_repeat_purchase_rate_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(orp.repeat_purchase_rate(spark, folder), folder, orp.REPEAT_PURCHASE_RATE_SQL)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf01"])
+def test_book_price_drift_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(orp.book_price_drift(spark, folder), folder, orp.BOOK_PRICE_DRIFT_SQL)

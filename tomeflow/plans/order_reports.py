@@ -1014,3 +1014,47 @@ SELECT cohort_month, customers,
        CAST(CAST((r90 * 20000 + customers) // (2 * customers) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) AS repeat_90d_pct
 FROM c
 """
+
+
+# ----------------------------------------------------------------- book_price_drift
+
+def book_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per book and UTC month: sold lines, lines priced below list, their share, and the
+    mean discount against list price (percent, over lines of books with a positive list price)."""
+    books = read_table(spark, folder, "books").select("book_id", F.col("price").alias("list_price"))
+    sold = inputs.sold_lines(spark, folder).filter(F.col("placed_at").isNotNull()).join(books, "book_id")
+    below = F.col("price_each") < F.col("list_price")
+    discount = F.when(
+        F.col("list_price") > 0,
+        (F.col("list_price") - F.col("price_each")).cast("double") * 100 / F.col("list_price").cast("double"),
+    )
+    per = sold.groupBy("book_id", month_start("placed_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.coalesce(below, F.lit(False))).alias("below_list_lines"),
+        F.avg(discount).alias("avg_discount_pct"),
+    )
+    return per.select(
+        "book_id", "month", "lines", "below_list_lines",
+        exact_percent("below_list_lines", "lines").cast("decimal(5,2)").alias("below_list_pct"),
+        "avg_discount_pct",
+    )
+
+
+BOOK_PRICE_DRIFT_SQL = _SOLD_LINES_SQL + f"""
+, s AS (
+  SELECT sl.book_id, CAST(date_trunc('month', {_utc_date('sl.placed_at')}) AS DATE) AS month, sl.price_each,
+         b.price AS list_price
+  FROM sl JOIN books b USING (book_id) WHERE sl.placed_at IS NOT NULL
+),
+g AS (
+  SELECT book_id, month, count(*) AS lines, count(*) FILTER (WHERE price_each < list_price) AS below_list_lines,
+         avg(CASE WHEN list_price > 0 THEN (list_price - price_each)::DOUBLE * 100 / list_price::DOUBLE END)
+           AS avg_discount_pct
+  FROM s GROUP BY 1, 2
+)
+SELECT book_id, month, lines, below_list_lines,
+       CAST(CAST((below_list_lines * 20000 + lines) // (2 * lines) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2))
+         AS below_list_pct,
+       avg_discount_pct
+FROM g
+"""
