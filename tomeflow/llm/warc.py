@@ -34,6 +34,8 @@ from ..sources.tables import read_table
 
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 18
+#: Ranges are read by at most this many tasks; each task then reads several.
+MOST_TASKS = 20_000
 #: Payloads below this many bytes are always written in full.
 LEAST_REVISIT_BYTES = 100
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -186,7 +188,8 @@ def read_archives(manifest: DataFrame, range_bytes: int = 16 << 20, payloads: bo
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    spread = ranges.repartition(F.col("path"), F.col("start"))
+    # A set number of tasks, since adaptive execution would join these tiny rows into one.
+    spread = ranges.repartition(max(1, min(ranges.count(), MOST_TASKS)))
     return spread.mapInArrow(read, "record_id string, record_type string, url string, refers_to string, payload_bytes long, payload_digest string, payload binary")
 
 
