@@ -1,25 +1,61 @@
 """The pipeline that turns raw documents into training tokens.
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame, which is written
-and read again as the next stage's ``docs``.
+and read again as the next stage's ``docs``. All stages but the last keep the columns
+of the documents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tomeflow.llm import source_mixing
+from tomeflow.llm import jaccard_groups, language_mixture, piece_lattice, pii_boosting, source_mixing
 from tomeflow.session import scratch_path
 from tomeflow.sources.files import stage
 from tomeflow.sources.tables import read_table
 
 
-def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without any language; missing language labels are filled in."""
+    found = language_mixture.identify_languages(docs, *language_mixture.learn(docs))
+    spoken = found.filter(F.col("lang_pred") != language_mixture.UNDETERMINED)
+    return spoken.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the first document of each group of near copies."""
+    copies = jaccard_groups.similar_documents(docs).filter("doc_id <> component_id").select("doc_id")
+    return docs.join(stage(copies, scratch_path(spark, "near-copies")), "doc_id", "left_anti").select(docs.columns)
+
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace personal data by its kind."""
+    found = pii_boosting.find_personal_data(docs, pii_boosting.fit_judge(docs))
+    text = pii_boosting.redact(F.col("text"), F.col("spans"))
+    redacted = found.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted.select(docs.columns)
+
+
+def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents so that sources reach their target weights."""
-    return source_mixing.mix_sources(docs, source_mixing.source_rates(docs)).drop("copy")
+    return source_mixing.mix_sources(docs, source_mixing.source_rates(docs)).select(docs.columns)
+
+
+def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of every document."""
+    return piece_lattice.encode_documents(docs, piece_lattice.vocabulary())
 
 
-STAGES = [("mixing sources", mix)]
+STAGES = [
+    ("language identification", with_language),
+    ("near duplicates", without_near_copies),
+    ("personal data", without_personal_data),
+    ("source mixing", mixed),
+    ("tokens", tokens),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:

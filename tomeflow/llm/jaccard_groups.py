@@ -6,17 +6,17 @@ the hash of a shingle):
 
 1. Equal sets become one. Every set lists its smallest tokens, a little more than the
    part in which two linked sets may differ. Linked sets therefore share a known number
-   of listed tokens, and a set that shares fewer with all others is done.
-2. The remaining sets are partitioned into groups of similar ones. Sets with the same
-   smallest tokens under a random order meet their group's leader; those that really
-   link with it form a group. Each of the rounds uses another order.
+   of listed tokens. Sets that share fewer with all others are done, and of the rest those
+   that share too few of all their tokens.
+2. The remaining sets are partitioned into groups of similar ones: sets with the same
+   smallest token under a random order meet a leader and join it if they resemble it.
+   Members of a group are compared with each other, block by block.
 3. A matrix of tokens and groups holds each group's union of tokens. Whatever links with
-   a set in a group must share the required part of its tokens with that group's union.
-   Sets for which no other group reaches this bound are done; that is nearly all.
+   a set in another group must share the required part of its tokens with that group's
+   union. Sets for which no other group reaches this bound are done.
 4. Only the groups that reach it are opened, and the set is compared with their members.
 
-Linked documents get a common ``component_id``. A group is only ever handled as rows of
-joins, never as a whole.
+Linked documents get a common ``component_id``. No group is gathered in one task.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,12 @@ from .word_hashing import Texts, mix, runs, windows
 SPARE_PERCENT = 6
 #: Orders under which similar sets meet a leader.
 ROUNDS = 4
+#: Similarity to a leader that puts sets into one group.
+ALIKE_PERCENT = 50
+#: Sets of a group that are compared with others in one step.
+BLOCK_SETS = 256
+#: Tokens that a task handles at once.
+RANGE_TOKENS = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -89,13 +96,13 @@ def _tokenize(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, width: int) -> DataFrame:
-    """All tokens of each document, and its smallest two under each round's order as one number."""
+    """All tokens of each document, and its smallest one under each round's order."""
     orders = mix(np.arange(1, ROUNDS + 1, dtype=np.uint64))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches):
             sets = list(shingle_sets(batch.column("text"), width))
-            meet = [[int(np.partition(mix(s ^ o), min(1, len(s) - 1))[:2].sum().view(np.int64)) for o in orders] for s in sets]
+            meet = [[int(mix(s ^ o).min().view(np.int64)) if len(s) else 0 for o in orders] for s in sets]
             offsets = np.cumsum([0, *map(len, sets)])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(sets).view(np.int64))),
@@ -104,41 +111,150 @@ def _whole_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(tokenize, "doc_id long, tokens array<long>, meet array<long>")
 
 
+def _shared_tokens(rows: DataFrame) -> DataFrame:
+    """How many tokens of each ``owner`` also occur in another ``class``, from rows (owner, class, tokens).
+
+    Tokens travel packed, by ranges of their hash. Each task first settles what its own rows
+    share and sends on one entry for such a token, so a token that very many rows hold
+    arrives at most once from each task. Owners that share nothing don't appear.
+    """
+    total = rows.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0))).first()[0]
+    ranges = max(1, int(total) // RANGE_TOKENS)
+
+    def tally(owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(owners, return_counts=True)
+
+    def settle(tokens: np.ndarray, classes: np.ndarray, owners: np.ndarray, known: np.ndarray):
+        """Sort by token; return where each token starts and whether two classes hold it or that is known."""
+        order = np.argsort(tokens, kind="stable")
+        tokens, classes, owners, known = tokens[order], classes[order], owners[order], known[order]
+        starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+        shared = (np.minimum.reduceat(classes, starts) != np.maximum.reduceat(classes, starts)) | np.logical_or.reduceat(known, starts)
+        return tokens, classes, owners, known, starts, shared, np.repeat(shared, np.diff(np.append(starts, len(tokens))))
+
+    def flush(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).filter(pc.greater(pc.list_value_length(pa.Table.from_batches(held)["tokens"]), 0))
+        if not len(table):
+            return
+        lists = table["tokens"].combine_chunks()
+        begins = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)))[:-1]
+        sums = np.add.reduceat(lists.flatten().to_numpy(), begins)
+        # Copies of a set count once, however many there are.
+        table = table.take(np.unique(np.stack([table["owner"].to_numpy(), sums]), axis=1, return_index=True)[1])
+        lists = table["tokens"].combine_chunks()
+        sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+        tokens = lists.flatten().to_numpy()
+        owners, classes = (np.repeat(table[c].to_numpy(), sizes) for c in ("owner", "class"))
+        tokens, classes, owners, _, starts, shared, here = settle(tokens, classes, owners, np.zeros(len(tokens), bool))
+        names, counts = tally(owners[here])
+        # What is settled here is sent once, for the other tasks; the rest with its owners.
+        send = ~here
+        send[starts[shared]] = True
+        tokens, classes, owners, known = tokens[send], classes[send], owners[send], here[send]
+        place = ((mix(tokens.view(np.uint64)) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        for r in np.unique(place):
+            at = place == r
+            first = r == place.min()
+            yield pa.RecordBatch.from_pydict({
+                "range": [int(r)], "tokens": [tokens[at].tobytes()], "classes": [classes[at].tobytes()], "owners": [owners[at].tobytes()],
+                "known": [known[at].tobytes()], "names": [names.tobytes() if first else b""], "counts": [counts.tobytes() if first else b""]})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes // 8
+            if size > RANGE_TOKENS:
+                yield from flush(held)
+                held, size = [], 0
+        if held:
+            yield from flush(held)
+
+    def count(table: pa.Table) -> pa.Table:
+        read = lambda c, kind: np.frombuffer(b"".join(table[c].to_pylist()), kind)
+        tokens, classes, owners, known = read("tokens", np.int64), read("classes", np.int64), read("owners", np.int64), read("known", bool)
+        *_, owners, known, _, _, here = settle(tokens, classes, owners, known)
+        names, counts = tally(owners[here & ~known])
+        return pa.table({"owner": np.append(names, read("names", np.int64)), "n": np.append(counts, read("counts", np.int64))})
+
+    packed = rows.select("owner", "class", "tokens").mapInArrow(pack, "range long, tokens binary, classes binary, owners binary, known binary, names binary, counts binary")
+    return packed.groupBy("range").applyInArrow(count, "owner long, n long").groupBy("owner").agg(F.sum("n").alias("n"))
+
+
 def _links(a: str, b: str, percent: int) -> Column:
     """Whether two token arrays reach the similarity, computed in whole numbers."""
     both = F.size(F.array_intersect(a, b))
-    return 100 * both >= percent * (F.size(a) + F.size(b) - both)
+    return (100 * F.least(F.size(a), F.size(b)) >= percent * F.greatest(F.size(a), F.size(b))) & (100 * both >= percent * (F.size(a) + F.size(b) - both))
 
 
-def _could_link(a: str, b: str, percent: int) -> Column:
-    """Sizes that allow a link."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
-
-
-def _leader_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between sets and the leaders they meet."""
+def _similar_groups(sets: DataFrame) -> DataFrame:
+    """Partition ``sets`` (doc_id, tokens, meet): ``node`` and ``component`` of those that are at least ``ALIKE_PERCENT`` similar to a leader."""
     found = None
     for i in range(ROUNDS):
         keyed = sets.select("doc_id", "tokens", F.col("meet")[i].alias("meeting"))
-        leaders = keyed.groupBy("meeting").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-        leaders = leaders.join(keyed.select("doc_id", "tokens"), "doc_id").select("meeting", F.col("doc_id").alias("a"), F.col("tokens").alias("leader"))
-        met = keyed.join(leaders, "meeting").filter(F.col("doc_id") != F.col("a"))
-        linked = met.filter(_could_link(F.size("tokens"), F.size("leader"), percent)).filter(_links("tokens", "leader", percent)).select("a", F.col("doc_id").alias("b"))
-        found = linked if found is None else found.unionByName(linked)
-    return found
-
-
-def _links_between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All links between sets of different groups, by way of the token-group matrix."""
-    spark = sets.sparkSession
-    grouped = sets.select("doc_id", "tokens").join(groups, sets["doc_id"] == groups["node"], "left").select(
-        "doc_id", "tokens", F.coalesce("component", "doc_id").alias("group"))
-    rows = grouped.select("doc_id", "group", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    # Tokens of one group only can't link it with another.
-    shared = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("token")
-    open_rows = rows.join(shared, "token")
-    open_sets = open_rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("size")).filter(100 * F.col("n") >= percent * F.col("size"))
-    queries = stage(grouped.join(open_sets.select("doc_id"), "doc_id"), scratch_path(spark, "open-sets"))
+        leaders = keyed.groupBy("meeting").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("meeting", "a")
+        leaders = leaders.join(sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("leader")), "a")
+        alike = keyed.join(leaders, "meeting").filter(F.col("doc_id") != F.col("a")).filter(_links("tokens", "leader", ALIKE_PERCENT)).select("a", F.col("doc_id").alias("b"))
+        found = alike if found is None else found.unionByName(alike)
+    return connected_components(found)
+
+
+def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Number of common tokens of every set of ``a`` with every set of ``b``."""
+    tokens, place = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    row = np.repeat(np.arange(len(a) + len(b)), [len(s) for s in [*a, *b]])
+    order = np.argsort(place, kind="stable")
+    place, row = place[order], row[order]
+    common = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(tokens), 4096):
+        low, high = np.searchsorted(place, [start, start + 4096])
+        held = np.zeros((len(a) + len(b), 4096), np.float32)
+        held[row[low:high], place[low:high] - start] = 1
+        common += held[: len(a)] @ held[len(a) :].T
+    return common
+
+
+def _links_in_groups(grouped: DataFrame, percent: int) -> DataFrame:
+    """Links within each group of (doc_id, tokens, group): enough of them to connect all that are linked.
+
+    A group is cut into blocks, and each pair of blocks is compared in one step.
+    """
+    blocks = grouped.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    dealt = grouped.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    paired = dealt.select("doc_id", "tokens", "group", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    paired = paired.select("doc_id", "tokens", "group", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, block = table["doc_id"].to_numpy(), table["block"].to_numpy()
+        sets = [np.asarray(x) for x in table["tokens"].combine_chunks().to_numpy(zero_copy_only=False)]
+        sizes = np.array([len(s) for s in sets])
+        left, right = np.flatnonzero(block == table["i"][0].as_py()), np.flatnonzero(block == table["j"][0].as_py())
+        linked = np.zeros((len(ids), len(ids)), bool)
+        if len(left) and len(right):
+            common = _overlaps([sets[k] for k in left], [sets[k] for k in right])
+            close = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+            linked[np.ix_(left, right)] = close
+            linked |= linked.T
+        np.fill_diagonal(linked, True)
+        lowest = ids.copy()
+        while True:
+            new = np.where(linked, lowest, lowest.max()).min(1)
+            if (new == lowest).all():
+                break
+            lowest = new
+        moved = lowest != ids
+        return pa.table({"a": lowest[moved], "b": ids[moved]})
+
+    return paired.groupBy("group", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def _links_between_groups(grouped: DataFrame, percent: int) -> DataFrame:
+    """All links between sets of different groups of (doc_id, tokens, group), by way of the token-group matrix."""
+    spark = grouped.sparkSession
+    shared = _shared_tokens(grouped.select(F.col("doc_id").alias("owner"), F.col("group").alias("class"), "tokens"))
+    # Whatever links with a set of another group holds the required part of its tokens.
+    queries = grouped.join(shared, grouped["doc_id"] == shared["owner"]).filter(100 * F.col("n") >= percent * F.size("tokens")).select(grouped.columns)
+    queries = stage(queries, scratch_path(spark, "open-sets"))
 
     rows = queries.select("doc_id", "group", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     matrix = stage(rows.select("token", "group").distinct(), scratch_path(spark, "token-groups"))
@@ -153,7 +269,7 @@ def _links_between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> D
                .filter(100 * F.col("n") >= percent * F.col("size")).select("doc_id", "other"))
     members = queries.select(F.col("doc_id").alias("a"), F.col("group").alias("other"), F.col("tokens").alias("member"))
     opened = reached.join(queries.select("doc_id", "tokens"), "doc_id").join(members, "other")
-    return opened.filter(_could_link(F.size("tokens"), F.size("member"), percent)).filter(_links("tokens", "member", percent)).select("a", F.col("doc_id").alias("b"))
+    return opened.filter(_links("tokens", "member", percent)).select("a", F.col("doc_id").alias("b"))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -170,21 +286,26 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     same = ["n_shingles", "key", "key2"]
     first = stage(filled.groupBy(same).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")), scratch_path(spark, "distinct-sets"))
 
-    rows = filled.select("doc_id", "key", "n_shingles", F.explode("listed").alias("token"))
-    shared = rows.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high").select("token")
-    # Every copy has the same tokens, so counting by key and dividing by the copies isn't needed: any copy qualifies its set.
-    open_sets = (rows.join(shared, "token").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min("n_shingles").alias("size"))
-                 .filter(F.col("n") >= _needed(F.col("size"), percent)).select("doc_id")
-                 .join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
-    open_sets = stage(open_sets, scratch_path(spark, "open-ids"))
-    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(open_sets, "doc_id")
-    whole = stage(_whole_sets(chosen, width).filter(F.size("tokens") > 0), scratch_path(spark, "whole-sets"))
-
-    near = stage(_leader_links(whole, percent), scratch_path(spark, "leader-links"))
-    between = _links_between_groups(whole, connected_components(near), percent)
+    # Sets that share enough of their listed tokens with any other set.
+    shared = _shared_tokens(filled.select(F.col("key").alias("owner"), F.col("key").alias("class"), F.col("listed").alias("tokens"))).withColumnRenamed("n", "n_shared")
+    # Copies in several tasks are counted by each, which lets a few more sets pass and loses none.
+    near = first.join(shared, first["key"] == shared["owner"]).filter(F.col("n_shared") >= _needed(F.col("n_shingles"), percent))
+    near = stage(near.select(F.col("first_id").alias("doc_id")).distinct(), scratch_path(spark, "near-ids"))
+    whole = _whole_sets(docs.select(F.col("doc_id").cast("long"), "text").join(near, "doc_id"), width).filter(F.size("tokens") > 0)
+    whole = stage(whole, scratch_path(spark, "whole-sets"))
+
+    # Of those, the sets that share enough of all their tokens.
+    shared = _shared_tokens(whole.select(F.col("doc_id").alias("owner"), F.col("doc_id").alias("class"), "tokens"))
+    alike = whole.join(shared, whole["doc_id"] == shared["owner"]).filter(100 * F.col("n") >= percent * F.size("tokens")).select(whole.columns)
+    alike = stage(alike, scratch_path(spark, "alike-sets"))
+    groups = _similar_groups(alike)
+    grouped = alike.join(groups, alike["doc_id"] == groups["node"], "left").select("doc_id", "tokens", F.coalesce("component", "doc_id").alias("group"))
+    grouped = stage(grouped, scratch_path(spark, "grouped-sets"))
+
     copies = filled.join(first.filter("n > 1"), same).filter("doc_id > first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
-    groups = connected_components(near.unionByName(between).unionByName(copies))
-    return sets.join(groups, sets["doc_id"] == groups["node"], "left").select(
+    links = _links_in_groups(grouped, percent).unionByName(_links_between_groups(grouped, percent)).unionByName(copies)
+    components = connected_components(links)
+    return sets.join(components, sets["doc_id"] == components["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
