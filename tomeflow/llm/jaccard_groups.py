@@ -175,10 +175,19 @@ def _shared_tokens(rows: DataFrame) -> DataFrame:
         tokens, classes, owners, known = read("tokens", np.int64), read("classes", np.int64), read("owners", np.int64), read("known", bool)
         *_, owners, known, _, _, here = settle(tokens, classes, owners, known)
         names, counts = tally(owners[here & ~known])
-        return pa.table({"owner": np.append(names, read("names", np.int64)), "n": np.append(counts, read("counts", np.int64))})
+        names, counts = np.append(names, read("names", np.int64)), np.append(counts, read("counts", np.int64))
+        part = mix(names.view(np.uint64)) % np.uint64(ranges)
+        parts = [(int(k), part == k) for k in np.unique(part)]
+        return pa.table({"part": pa.array([k for k, _ in parts], pa.int64()), "names": pa.array([names[at].tobytes() for _, at in parts], pa.binary()),
+                         "counts": pa.array([counts[at].tobytes() for _, at in parts], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        names, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("names", "counts"))
+        owners, place = np.unique(names, return_inverse=True)
+        return pa.table({"owner": owners, "n": np.bincount(place, counts, len(owners)).astype(np.int64)})
 
     packed = rows.select("owner", "class", "tokens").mapInArrow(pack, "range long, tokens binary, classes binary, owners binary, known binary, names binary, counts binary")
-    return packed.groupBy("range").applyInArrow(count, "owner long, n long").groupBy("owner").agg(F.sum("n").alias("n"))
+    return packed.groupBy("range").applyInArrow(count, "part long, names binary, counts binary").groupBy("part").applyInArrow(add, "owner long, n long")
 
 
 def _links(a: str, b: str, percent: int) -> Column:

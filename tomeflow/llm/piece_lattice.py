@@ -21,6 +21,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -83,16 +84,24 @@ def fold(word: str, edges: list[int], pieces: Pieces) -> list[int]:
     An edge is one number: its start, then ``LENGTH_BITS`` bits for its length and ``RANK_BITS`` for its rank.
     """
     known = {edge >> RANK_BITS: edge & ((1 << RANK_BITS) - 1) for edge in edges}
-    cuts = list(range(len(word) + 1))
-    while len(cuts) > 2:
-        best = at = None
-        for k in range(len(cuts) - 2):
-            rank = known.get((cuts[k] << LENGTH_BITS) + cuts[k + 2] - cuts[k])
-            if rank is not None and (best is None or rank < best):
-                best, at = rank, k + 1
-        if best is None:
-            break
-        del cuts[at]
+    size = len(word)
+    # End of the symbol that starts at a place (0: none does), and start of the one that ends there.
+    ends, starts = [*range(1, size + 1), 0], [0, *range(size)]
+    waiting = [(rank, place >> LENGTH_BITS, 2) for place, rank in known.items() if place & ((1 << LENGTH_BITS) - 1) == 2]
+    heapify(waiting)
+    while waiting:
+        _, start, length = heappop(waiting)
+        middle, end = ends[start], start + length
+        if not middle or middle >= end or ends[middle] != end:
+            continue  # one of the two has been merged with another
+        ends[start], ends[middle], starts[end] = end, 0, start
+        for left, right in ((starts[start], end) if start else (0, 0), (start, ends[end])):
+            rank = known.get((left << LENGTH_BITS) + right - left) if 0 < right - left < 1 << LENGTH_BITS else None
+            if rank is not None:
+                heappush(waiting, (rank, left, right - left))
+    cuts = [0]
+    while cuts[-1] < size:
+        cuts.append(ends[cuts[-1]])
     ids = []
     for start, end in zip(cuts, cuts[1:]):
         if end - start > 1:
