@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+
+from tomeflow.functions.money import exact_average
 from tomeflow.plans import changes, export_reports
 from tomeflow.streaming import changes as stream_changes
 from tomeflow.streaming import exports as stream_exports
@@ -64,3 +67,45 @@ def test_order_stream_from_snapshot_then_live_changes(spark, sf01, tmp_path):
     _deliver(spark, files[1:], watched)
     got = stream_changes.stream_order_changes(spark, watched, state, snapshot=snapshot)
     assert _rows(got) == _rows(changes.apply_order_changes_to_silver(spark, sf01))
+
+
+def _fail_once(monkeypatch, module, name):
+    """Make the first call of a function fail, as if the run was stopped there."""
+    real, calls = getattr(module, name), []
+
+    def function(*args, **kwargs):
+        calls.append(name)
+        if len(calls) == 1:
+            raise RuntimeError("stopped for the test")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, function)
+
+
+def test_order_stream_stopped_after_bronze(spark, odd, tmp_path, monkeypatch):
+    files = _land(spark, spark.read.parquet(f"{odd}/change_log.parquet"), "captured_at", str(tmp_path))
+    watched, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _deliver(spark, files, watched)
+    _fail_once(monkeypatch, stream_changes, "replace_batch")
+    with pytest.raises(Exception, match="stopped for the test"):
+        stream_changes.stream_order_changes(spark, watched, state)
+    got = stream_changes.stream_order_changes(spark, watched, state)
+    assert _rows(got) == _rows(changes.apply_order_changes_to_silver(spark, odd))
+
+
+def test_export_stream_stopped_after_state(spark, odd, tmp_path, monkeypatch):
+    files = _land(spark, spark.read.parquet(f"{odd}/order_exports.parquet"), "exported_at", str(tmp_path))
+    watched, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _deliver(spark, files[:2], watched)
+    stream_exports.stream_daily_channel_sales(spark, watched, state)
+    _deliver(spark, files[2:], watched)
+    _fail_once(monkeypatch, stream_exports, "daily_channel_sales")
+    with pytest.raises(Exception, match="stopped for the test"):
+        stream_exports.stream_daily_channel_sales(spark, watched, state)
+    got = stream_exports.stream_daily_channel_sales(spark, watched, state)
+    assert _rows(got) == _rows(export_reports.export_daily_channel_sales(spark, odd))
+
+
+def test_average_is_rounded_once(spark):
+    row = spark.sql("select cast(200110.00 as decimal(38,2)) as total, 20001L as n").select(exact_average("total", "n").alias("a")).first()
+    assert str(row.a) == "10.00"

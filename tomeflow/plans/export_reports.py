@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_label
 from ..functions.text import upper_code
+from ..functions.money import exact_average
 from ..operators.relational import latest_per_key, sized_broadcast
 from ..session import scratch_path
 from ..sources.tables import read_table
@@ -411,10 +412,7 @@ def daily_channel_sales(valid_paid: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("orders_count"),
         F.sum("amount_dec").cast("decimal(38,2)").alias("revenue"),
     )
-    return agg.withColumn(
-        "average_order_value",
-        F.round(F.col("revenue") / F.col("orders_count"), 2).cast("decimal(38,2)"),
-    )
+    return agg.withColumn("average_order_value", exact_average("revenue", "orders_count"))
 
 
 def export_daily_channel_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from ..plans import inputs
 from ..plans.changes import path_exists
 from ..plans.export_reports import daily_channel_sales
 from ..session import prepare
-from .changes import _run
+from .changes import _run, replace_batch
 
 GROUP = ["order_day", "channel_clean"]
 
@@ -40,9 +40,11 @@ def process_export_batch(spark: SparkSession, batch: DataFrame, batch_id: int, s
     rows = _valid_paid(batch).checkpoint(eager=True)
     before = None
     if path_exists(spark, state):
-        prior = latest_per_key(spark.read.parquet(state).drop("batch_id"), ["order_id"], ["exported_at"])
-        before = prior.join(rows.select("order_id"), "order_id", "left_semi")
-    rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(state)
+        # A replayed batch must not see its own rows, or the groups that its orders left would be missed.
+        earlier = spark.read.parquet(state).filter(F.col("batch_id") < batch_id).drop("batch_id")
+        prior = latest_per_key(earlier, ["order_id"], ["exported_at"])
+        before = prior.join(rows.select("order_id"), "order_id", "left_semi").checkpoint(eager=True)
+    replace_batch(rows.withColumn("batch_id", F.lit(batch_id)), state)
     touched = rows.select(*GROUP)
     if before is not None:
         touched = touched.unionByName(before.select(*GROUP))
