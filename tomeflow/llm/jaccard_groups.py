@@ -38,7 +38,7 @@ from .word_hashing import Texts, mix, runs, windows
 #: Listed tokens beyond the necessary ones, as a share of a set in percent. Linked sets share that many.
 SPARE_PERCENT = 6
 #: Orders under which similar sets meet a leader.
-ROUNDS = 4
+ROUNDS = 6
 #: Similarity to a leader that puts sets into one group.
 ALIKE_PERCENT = 50
 #: Sets of a group that are compared with others in one step.
