@@ -16,11 +16,18 @@ from tomeflow.sources.files import stage
 from tomeflow.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, list]:
+    """``docs`` with other names for columns that an operator adds, and what selects the original columns again."""
+    own = {c: f"_own_{c}" for c in names if c in docs.columns}
+    return docs.withColumnsRenamed(own), [F.col(own.get(c, c)).alias(c) for c in docs.columns]
+
+
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any language; missing language labels are filled in."""
-    found = language_mixture.identify_languages(docs, *language_mixture.learn(docs))
+    apart, columns = _set_aside(docs, ("lang_pred", "score", "lang_set"))
+    found = language_mixture.identify_languages(apart, *language_mixture.learn(docs))
     spoken = found.filter(F.col("lang_pred") != language_mixture.UNDETERMINED)
-    return spoken.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return spoken.withColumn("lang", F.coalesce("lang", "lang_pred")).select(columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,17 +38,18 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind."""
-    found = pii_boosting.find_personal_data(docs, pii_boosting.fit_judge(docs))
+    apart, columns = _set_aside(docs, ("base_spans", "spans"))
+    found = pii_boosting.find_personal_data(apart, pii_boosting.fit_judge(docs))
     text = pii_boosting.redact(F.col("text"), F.col("spans"))
     redacted = found.withColumn("text", text)
     if "n_chars" in docs.columns:
         redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return redacted.select(docs.columns)
+    return redacted.select(columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents so that sources reach their target weights."""
-    return source_mixing.mix_sources(docs, source_mixing.source_rates(docs)).select(docs.columns)
+    return source_mixing.mix_sources(docs, source_mixing.source_rates(docs), copy_column=None)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

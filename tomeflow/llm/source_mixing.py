@@ -57,10 +57,11 @@ def poisson_steps(rate: Column) -> Column:
     return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, grow, lambda s: s["steps"])).otherwise(F.array(F.lit(1.0)))
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17, copy_column: str | None = "copy") -> DataFrame:
     """Repeat the rows of ``docs`` by the ``rates`` (source, rate) of their sources, in random order.
 
-    Adds ``copy``, from 1. All columns of ``docs`` stay. Rows that repeat a doc_id draw the
+    Adds ``copy_column``, from 1, in place of one of that name; with None it isn't added. All
+    other columns of ``docs`` stay. Rows that repeat a doc_id draw the
     same count; a null id draws like any other value. Sources without a rate disappear.
     """
     steps = stage(rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")), scratch_path(docs.sparkSession, "repetition-steps"))
@@ -68,9 +69,10 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
     copies = F.size(F.filter("_steps", lambda step: step <= draw))
     repeated = (docs.join(steps, docs["source"].eqNullSafe(steps["_source"]))
                 .withColumn("_copies", copies).filter("_copies > 0")
-                .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
-    place = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
-    return (repeated.select(*[docs[c] for c in docs.columns], "copy", place.alias("_place"))
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
+    place = F.xxhash64("doc_id", "_copy", F.lit(seed + 1))
+    number = [F.col("_copy").alias(copy_column)] if copy_column else []
+    return (repeated.select(*[c for c in docs.columns if c != copy_column], *number, place.alias("_place"))
             .repartition("_place").sortWithinPartitions("_place").drop("_place"))
 
 
