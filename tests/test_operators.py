@@ -38,11 +38,16 @@ def test_cascade_and_restrict(spark):
     assert [r.pid for r in blockers.collect()] == [1]
 
 
-def test_pivot_melt_round_trip_keeps_totals(spark):
+def test_matrix_of_very_many_columns(spark):
+    df = spark.range(1300).select((F.col("id") % 2).alias("k"), F.col("id").alias("m"), F.lit(1).alias("v"))
+    cells = agg.sum_matrix(df, "k", "m", "v")
+    assert cells.agg(F.count("*"), F.sum("v")).first() == (2600, 1300)
+
+
+def test_matrix_has_every_cell_and_keeps_totals(spark):
     rows = [("PL", "2025-01", 100), ("PL", "2025-02", 25), ("DE", "2025-03", 40), ("UK", "2025-07", 60)]
     df = spark.createDataFrame(rows, "country string, month string, revenue int")
-    wide = agg.pivot_sum(df, "country", "month", "revenue")
-    long = agg.melt(wide, ["country"], "month", "revenue")
+    long = agg.sum_matrix(df, "country", "month", "revenue")
     assert long.count() == 3 * 4
     assert long.agg(F.sum("revenue")).first()[0] == 225
 

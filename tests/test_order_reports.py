@@ -15,6 +15,7 @@ CASES = [
     (orp.daily_revenue_calendar, orp.DAILY_REVENUE_CALENDAR_SQL),
     (orp.latest_orders, orp.LATEST_ORDERS_SQL),
     (orp.orders_by_status_month, orp.ORDERS_BY_STATUS_MONTH_SQL),
+    (orp.orders_by_month_of_year, orp.ORDERS_BY_MONTH_OF_YEAR_SQL),
     (orp.trailing_period_orders, orp.TRAILING_PERIOD_ORDERS_SQL),
     (orp.first_large_paid_order, orp.FIRST_LARGE_PAID_ORDER_SQL),
     (orp.order_value_scaling, orp.ORDER_VALUE_SCALING_SQL),

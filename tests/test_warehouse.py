@@ -127,6 +127,15 @@ def test_fact_reload_and_reconcile(spark, odd):
     assert all(r["within"] for r in wh.reconcile_layers(spark, odd).collect())
 
 
+def test_reconciliation_finds_a_lost_fact_row(spark, odd):
+    loadable, dropped = wh.split_fact_rows(wh.fact_candidates(spark, odd, *wh.gold_inputs(spark, odd)).checkpoint())
+    valid = wh.inputs.valid_lines(spark, odd)
+    lost = loadable.filter("quantity > 0 and price_each > 0").agg({"order_item_id": "min"}).first()[0]
+    found = wh.compare_layers(valid, loadable.filter(loadable["order_item_id"] != lost), dropped)
+    assert not any(r["within"] for r in found.collect())
+    assert all(r["within"] for r in wh.compare_layers(valid, loadable, dropped).collect())
+
+
 def test_snowflake_equals_star(spark, odd, tmp_path):
     from tomeflow.plans import order_reports as orp
 

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 
-#: Upper bound on the number of pivot columns collected from the data.
-MAX_PIVOT_VALUES = 10_000
-
 
 def count_by_period(df: DataFrame, key: str, ts: str, grain: str = "month") -> DataFrame:
     """Rows per key and period: ``month`` (calendar month, first day) or
@@ -29,26 +26,16 @@ def collect_by_key(df: DataFrame, key: str, value: str, order: Sequence[str]) ->
     )
 
 
-def pivot_values(df: DataFrame, column: str, max_values: int = MAX_PIVOT_VALUES) -> list:
-    """Sorted distinct values of ``column``, refusing more than ``max_values``."""
-    rows = df.select(column).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"more than {max_values} distinct values in {column}")
-    return sorted(r[0] for r in rows if r[0] is not None)
-
-
-def pivot_sum(df: DataFrame, index: str, column: str, value: str, fill=0,
-              values: Sequence | None = None) -> DataFrame:
-    """``index`` by ``column`` matrix of summed ``value``; empty cells get ``fill``."""
-    values = list(values) if values is not None else pivot_values(df, column)
-    wide = df.groupBy(index).pivot(column, values).agg(F.sum(value))
-    return wide.fillna(fill) if fill is not None else wide
-
+def sum_matrix(df: DataFrame, index: str, column: str, value: str) -> DataFrame:
+    """Summed ``value`` for every ``index`` and every ``column`` value that occurs, in long form; empty cells are 0.
 
-def melt(df: DataFrame, ids: Sequence[str], var_name: str, value_name: str) -> DataFrame:
-    """Wide to long over every non-id column, keeping filled cells."""
-    cols = [c for c in df.columns if c not in ids]
-    return df.unpivot(list(ids), cols, var_name, value_name)
+    Each index value gets the list of column values, so their number has no limit and
+    none of them passes through the driver's plan. ``df`` is read three times.
+    """
+    cells = df.select(index).distinct().withColumn("_all", df.agg(F.collect_set(column)).scalar()).select(index, F.explode("_all").alias(column))
+    sums = df.groupBy(F.col(index).alias("_i"), F.col(column).alias("_c")).agg(F.sum(value).alias("_sum"))
+    joined = cells.join(sums, cells[index].eqNullSafe(sums["_i"]) & (cells[column] == sums["_c"]), "left")
+    return joined.select(index, column, F.coalesce("_sum", F.lit(0)).alias(value))
 
 
 def group_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], predicate: Column) -> DataFrame:

@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .relational import sized_broadcast
-
 
 def min_max_scale(df: DataFrame, col: str, name: str = "min_max") -> DataFrame:
     """``(x - min) / (max - min)``; NULL when the column is constant."""
@@ -33,13 +31,8 @@ def z_score(df: DataFrame, col: str, name: str = "z") -> DataFrame:
     return df.withColumn(name, F.when(sd != 0, (x - mu) / sd))
 
 
-def group_z_score(df: DataFrame, keys: Sequence[str], col: str, name: str = "z",
-                  stats_max_rows: int = 1_000_000) -> DataFrame:
-    """Per-group standard score with the sample deviation; 0 for one-row or constant groups.
-
-    The statistics table has one row per group; it is broadcast only when
-    proven below ``stats_max_rows``.
-    """
+def group_z_score(df: DataFrame, keys: Sequence[str], col: str, name: str = "z") -> DataFrame:
+    """Per-group standard score with the sample deviation; 0 for one-row or constant groups."""
     keys = list(keys)
     x = F.col(col).cast("double")
     stats = df.groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys]).agg(
@@ -49,7 +42,7 @@ def group_z_score(df: DataFrame, keys: Sequence[str], col: str, name: str = "z",
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
         cond = c if cond is None else cond & c
-    joined = df.join(sized_broadcast(stats, stats_max_rows), cond)
+    joined = df.join(stats, cond)
     z = F.when(F.col("_sd").isNull() | (F.col("_sd") == 0), F.lit(0.0)).otherwise((x - F.col("_mu")) / F.col("_sd"))
     return joined.withColumn(name, z).drop("_mu", "_sd", *[f"_g_{k}" for k in keys])
 

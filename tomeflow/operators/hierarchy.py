@@ -24,9 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Safety bound on pointer-jumping rounds (2**40 levels).
-MAX_ROUNDS = 40
-
 
 def _cut_at_repeat(chain, self_id):
     """Cut ``chain`` before the first element equal to ``self_id`` or to an earlier element."""
@@ -62,9 +59,7 @@ def ancestor_chains(nodes: DataFrame, id_col: str, parent_col: str,
 
 def _jump(spark, chains: DataFrame) -> DataFrame:
     chains = chains.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        if chains.filter(F.col("chain_end").isNull()).limit(1).count() == 0:
-            return chains
+    while not chains.filter(F.col("chain_end").isNull()).isEmpty():
         x = chains.alias("x")
         y = chains.alias("y")
         last_id = F.try_element_at(F.col("x.chain"), F.lit(-1))["id"]
@@ -82,7 +77,7 @@ def _jump(spark, chains: DataFrame) -> DataFrame:
             .when(first > 0, F.lit("cycle"))
             .otherwise(F.col("next_end")).alias("chain_end"),
         ).checkpoint(eager=True)
-    raise RuntimeError("hierarchy deeper than the supported number of rounds")
+    return chains
 
 
 def closure_pairs(chains: DataFrame) -> DataFrame:

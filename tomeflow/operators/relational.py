@@ -1,14 +1,9 @@
-"""Joins, deduplication and keyed selection.
+"""Joins and keyed selection.
 
-Design notes for large inputs:
-
-* A side is broadcast only after a row-count probe proves it is below a
-  bound (``limit(bound + 1).count()`` reads at most ``bound + 1`` rows).
-  Beyond the bound the join is left to the planner (sort-merge, with
-  adaptive skew splitting).
-* "Latest row per key" and "one row per key" use aggregates
-  (``max(struct(...))``), which combine map-side before the shuffle, so a
-  key holding a large share of the rows never lands whole in one task.
+Joins carry no broadcast hints: adaptive execution broadcasts a side when its
+real size allows and splits skewed keys otherwise. "Latest row per key" is an
+aggregate (``max(struct(...))``), which combines map-side before the shuffle,
+so a key holding a large share of the rows never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -18,35 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Default bound on rows for broadcasting a side of a join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven below ``max_rows``.
-
-    Otherwise ``df`` unchanged, so the planner shuffles both sides.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def inner_join(left: DataFrame, right: DataFrame, on, right_max_rows: int | None = None) -> DataFrame:
-    """Inner equi-join; the right side is broadcast if proven small."""
-    if right_max_rows is not None:
-        right = sized_broadcast(right, right_max_rows)
-    return left.join(right, on, "inner")
-
-
-def broadcast_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension when proven small."""
-    return fact.join(sized_broadcast(dim, max_rows), on, how)
-
 
 def left_join_status(left: DataFrame, right: DataFrame, on: Sequence[str],
                      status_col: str = "match_status") -> DataFrame:
@@ -57,28 +23,6 @@ def left_join_status(left: DataFrame, right: DataFrame, on: Sequence[str],
     ).drop("_matched")
 
 
-def anti_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Rows of ``left`` with no match in ``right`` (``NOT EXISTS``)."""
-    return left.join(right, on, "left_anti")
-
-
-def semi_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "left_semi")
-
-
-def new_keys(source: DataFrame, dim: DataFrame, key: str, current_only: bool = True) -> DataFrame:
-    """Source rows whose key has no (current) version in ``dim``."""
-    if current_only and "is_current" in dim.columns:
-        dim = dim.filter(F.col("is_current"))
-    return source.join(dim.select(key), key, "left_anti")
-
-
-def self_join(df: DataFrame, child_key: str, parent_key: str, suffix: str = "_parent") -> DataFrame:
-    """Each row paired with its parent row (columns of the parent get ``suffix``)."""
-    parent = df.select([F.col(c).alias(c + suffix) for c in df.columns])
-    return df.join(parent, F.col(parent_key) == F.col(child_key + suffix), "left")
-
-
 def point_in_time_join(fact: DataFrame, dim: DataFrame, key: str, ts: str,
                        valid_from: str = "valid_from", valid_to: str = "valid_to",
                        how: str = "left") -> DataFrame:
@@ -117,35 +61,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
         .agg(F.max(packed).alias("_latest"))
         .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest])
     )
-
-
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """One row per key: the row with the smallest ``order`` tuple (see ``latest_per_key``)."""
-    keys = list(keys)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(
-        *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-        *[F.col(c) for c in rest],
-    )
-    return (
-        df.groupBy(*keys)
-        .agg(F.min(packed).alias("_first"))
-        .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest])
-    )
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Bag union by column name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, object, str]]) -> DataFrame:
-    """Chain joins of a fact to dimensions: ``[(dim, on, how), ...]``, fact first."""
-    out = fact
-    for dim, on, how in dims:
-        out = out.join(dim, on, how)
-    return out

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_label
 from ..functions.text import upper_code
 from ..functions.money import exact_average
-from ..operators.relational import latest_per_key, sized_broadcast
+from ..operators.aggregates import sum_matrix
+from ..operators.relational import latest_per_key
+from ..session import scratch_path
+from ..sources.files import stage
 from ..session import scratch_path
 from ..sources.tables import read_table
 from . import inputs
@@ -230,29 +233,14 @@ GROUP BY 1
 
 # ------------------------------------------------------ country_month_matrix
 
-#: Upper bound on distinct months pivoted into columns (a century).
-MAX_PIVOT_MONTHS = 1200
-
-
 def country_month_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Country-by-month paid revenue matrix, melted back to long form.
+    """Country-by-month paid revenue matrix in long form, with every cell.
 
-    The pivot's column list is the distinct months of the paid rows; their
-    number is bounded by the calendar and checked before collecting. Cells
-    without sales are 0.00 after the melt, so the cell total equals the
-    total paid revenue.
+    Cells without sales are 0.00, so the cell total equals the total paid revenue.
     """
-    monthly = monthly_revenue_by_country(spark, folder).filter(F.col("country").isNotNull())
-    months_df = monthly.select("month").distinct()
-    rows = months_df.limit(MAX_PIVOT_MONTHS + 1).collect()
-    if len(rows) > MAX_PIVOT_MONTHS:
-        raise ValueError("too many distinct months to pivot")
-    months = sorted(r["month"] for r in rows)
-    if not months:
-        return spark.createDataFrame([], "country string, month string, revenue decimal(38,2)")
-    wide = monthly.groupBy("country").pivot("month", months).agg(F.first("revenue")).fillna(0)
-    long = wide.unpivot("country", months, "month", "revenue")
-    return long.select("country", "month", F.col("revenue").cast("decimal(38,2)").alias("revenue"))
+    monthly = monthly_revenue_by_country(spark, folder).filter(F.col("country").isNotNull()).select("country", "month", "revenue")
+    monthly = stage(monthly, scratch_path(spark, "country-months"))
+    return sum_matrix(monthly, "country", "month", "revenue").withColumn("revenue", F.col("revenue").cast("decimal(38,2)"))
 
 
 COUNTRY_MONTH_MATRIX_SQL = f"""
@@ -448,9 +436,7 @@ def group_z_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per-country standard score of export amounts with the sample deviation.
 
     One row per order id whose amount reads as a decimal (latest export).
-    Group statistics are aggregated per country and joined back; the
-    statistics table has one row per country and is broadcast only when
-    proven small. ``z`` is 0 for one-row groups and zero deviation.
+    Group statistics are aggregated per country and joined back. ``z`` is 0 for one-row groups and zero deviation.
     """
     clean = inputs.clean_exports(inputs.raw_exports(spark, folder)).filter(F.col("amount_dec").isNotNull())
     rows = latest_per_key(clean, ["order_id"], ["exported_at"]).select(
@@ -460,7 +446,7 @@ def group_z_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.col("amount").cast("double")).alias("mu"),
         F.stddev_samp(F.col("amount").cast("double")).alias("sd"),
     )
-    joined = rows.join(sized_broadcast(stats, 100_000), F.col("country").eqNullSafe(F.col("stat_country")))
+    joined = rows.join(stats, F.col("country").eqNullSafe(F.col("stat_country")))
     z = F.when(F.col("sd").isNull() | (F.col("sd") == 0), F.lit(0.0)).otherwise(
         (F.col("amount").cast("double") - F.col("mu")) / F.col("sd")
     )

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_date
+from ..functions.dates import parse_date, stamp
+from ..functions.money import band
 from ..functions.text import normalize_text, read_bigint, read_decimal, read_int, upper_code
 from ..operators.relational import latest_per_key
 from ..sources.tables import read_table
@@ -158,18 +159,18 @@ def sold_lines(spark: SparkSession, folder: str) -> DataFrame:
     return valid_lines(spark, folder).join(orders, "order_id")
 
 
-def apply_order_rules(clean: DataFrame, as_of=None) -> DataFrame:
+def with_order_rules(clean: DataFrame, as_of=None) -> DataFrame:
     """Business rules on cleaned export rows: ``amount_band`` (HIGH from 200, else
-    STANDARD, NULL amounts included), ``is_paid`` and ``processed_at``; keeps paid
-    rows that have an amount."""
-    from ..functions.dates import stamp
-    from ..functions.money import band
-
-    ruled = clean.withColumns(
+    STANDARD, NULL amounts included), ``is_paid`` and ``processed_at``."""
+    return clean.withColumns(
         {
             "amount_band": band("amount_dec", [(">=", 200, "HIGH")], "STANDARD"),
             "is_paid": F.col("status_clean") == "PAID",
             "processed_at": stamp(as_of),
         }
     )
-    return ruled.filter(F.col("is_paid") & F.col("amount_dec").isNotNull())
+
+
+def apply_order_rules(clean: DataFrame, as_of=None) -> DataFrame:
+    """Paid export rows that have an amount, with the business rules applied."""
+    return with_order_rules(clean, as_of).filter(F.col("is_paid") & F.col("amount_dec").isNotNull())

@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_name, days_between, iso_weekday, month_start, months_between_calendar
 from ..functions.money import exact_percent
 from ..functions.text import normalize_text, upper_code
+from ..operators.aggregates import count_by_period
 from ..operators.windows import (
     calendar_spine,
     global_running_sum,
@@ -30,6 +31,8 @@ from ..operators.windows import (
     ntile_score,
     top_n_per_group,
 )
+from ..session import scratch_path
+from ..sources.files import stage
 from ..sources.tables import read_table
 from . import inputs
 
@@ -377,6 +380,20 @@ FROM book_orders GROUP BY 1, 2
 """
 
 
+# ---------------------------------------------------- orders_by_month_of_year
+
+def orders_by_month_of_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal pattern: order counts by cleaned status and month number, all years together."""
+    counts = count_by_period(inputs.clean_orders(spark, folder), "order_status", "placed_at", "month_of_year")
+    return counts.withColumnsRenamed({"period": "month", "rows": "orders"})
+
+
+ORDERS_BY_MONTH_OF_YEAR_SQL = f"""
+SELECT upper(trim(order_status)) AS order_status, CAST(month({_utc_date('placed_at')}) AS INTEGER) AS month, count(*) AS orders
+FROM book_orders GROUP BY 1, 2
+"""
+
+
 # ----------------------------------------------------- trailing_period_orders
 
 def trailing_period_orders(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
@@ -482,17 +499,23 @@ def _priced_lines(spark: SparkSession, folder: str) -> DataFrame:
 def price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact, linearly interpolated quartiles of line prices and each line's bucket.
 
-    ``percentile`` keeps counts per distinct price, so its state is bounded
-    by the number of distinct prices, not by the number of lines. A price
-    equal to an edge goes in the lower bucket.
+    Lines are counted per price, and the running count tells which price stands at a
+    rank. A price equal to an edge goes in the lower bucket.
     """
     lines = _priced_lines(spark, folder)
-    qs = lines.agg(F.percentile(F.col("price_each").cast("double"), [0.25, 0.5, 0.75]).alias("q")).scalar()
-    q1, q2, q3 = qs[0], qs[1], qs[2]
+    counts = lines.groupBy("price_each").agg(F.count(F.lit(1)).alias("n"))
+    ranked = stage(global_running_sum(counts, ["price_each"], "n", "last_rank"), scratch_path(spark, "price-ranks"))
+    last = ranked.agg(F.max("last_rank")).scalar()
     p = F.col("price_each").cast("double")
-    bucket = 1 + (p > q1).cast("int") + (p > q2).cast("int") + (p > q3).cast("int")
-    return lines.select("order_item_id", "price_each", q1.alias("q1"), q2.alias("q2"), q3.alias("q3"),
-                        bucket.alias("bucket"))
+
+    def edge(share: float) -> Column:
+        place = (last - 1) * F.lit(share)
+        low, high = (F.min(F.when(F.col("last_rank") > whole, p)) for whole in (F.floor(place), F.ceil(place)))
+        return low + (high - low) * (place - F.floor(place))
+
+    edges = ranked.agg(F.array(edge(0.25), edge(0.5), edge(0.75))).scalar()
+    found = lines.select("order_item_id", "price_each", *[edges[i].alias(f"q{i + 1}") for i in range(3)])
+    return found.withColumn("bucket", 1 + sum(((p > F.col(q)).cast("int") for q in ("q1", "q2", "q3")), F.lit(0)))
 
 
 PRICE_QUARTILES_SQL = """

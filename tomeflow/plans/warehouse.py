@@ -18,6 +18,7 @@ from ..functions.text import case_insensitive_key, normalize_text, upper_code
 from ..operators.dimensions import assign_keys, check_versions, scd2_apply, scd6_columns
 from ..operators.relational import latest_per_key, point_in_time_join
 from ..session import scratch_path
+from ..sources.files import stage
 from ..sources.tables import read_table
 from . import inputs
 
@@ -288,17 +289,19 @@ def load_fact_order_line(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count, units and revenue of the silver valid lines against the gold fact.
+    """Row count, units and revenue of the silver valid lines against the loaded gold fact."""
+    candidates = stage(fact_candidates(spark, folder, *gold_inputs(spark, folder)), scratch_path(spark, "fact-candidates"))
+    loadable, dropped = split_fact_rows(candidates)
+    fact = stage(load_fact(None, loadable), scratch_path(spark, "order-line-fact"))
+    return compare_layers(inputs.valid_lines(spark, folder), fact, dropped)
 
-    ``dropped_value`` is the measure over valid lines that the fact load left
-    out for a missing dimension; ``within`` holds when silver minus gold is
-    exactly that.
+
+def compare_layers(valid: DataFrame, fact: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Measures of the valid silver lines, of the valid lines in ``fact`` and of those ``dropped`` for a missing dimension.
+
+    ``within`` holds when silver minus gold is exactly what was dropped.
     """
-    dim_customer, dim_book = gold_inputs(spark, folder)
-    cands = fact_candidates(spark, folder, dim_customer, dim_book).filter(
-        (F.col("quantity") > 0) & F.col("price_each").isNotNull()
-    )
-    loadable, dropped = split_fact_rows(cands)
+    is_valid = (F.col("quantity") > 0) & F.col("price_each").isNotNull()
 
     def measures(df: DataFrame, layer: str) -> DataFrame:
         return df.agg(
@@ -307,11 +310,10 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
         ).withColumn("layer", F.lit(layer))
 
-    valid = inputs.valid_lines(spark, folder).withColumn("line_total", line_amount("quantity", "price_each"))
     # Each layer is aggregated once; the three one-row results are reshaped
     # into one row per measure (9 values in all).
-    layers = measures(valid, "silver").unionByName(measures(loadable, "gold")).unionByName(
-        measures(dropped, "dropped")
+    layers = measures(valid, "silver").unionByName(measures(fact.filter(is_valid), "gold")).unionByName(
+        measures(dropped.filter(is_valid), "dropped")
     )
     long = layers.unpivot("layer", ["row_count", "units", "revenue"], "measure", "value")
     wide = long.groupBy("measure").pivot("layer", ["silver", "gold", "dropped"]).agg(F.first("value"))

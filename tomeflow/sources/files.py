@@ -116,11 +116,11 @@ def write_clustered(
     """Write so that filters on ``partition_by`` prune folders and filters on
     ``sort_by`` skip row groups by their min/max statistics.
 
-    Rows are shuffled on the partition columns so each task writes few
-    files, then sorted inside each task.
+    Rows are dealt out by ranges of all these columns, so each task writes few
+    files and a large folder gets several, each with its own range of ``sort_by``.
     """
     (
-        df.repartition(*[F.col(c) for c in partition_by])
+        df.repartitionByRange(*partition_by, *sort_by)
         .sortWithinPartitions(*partition_by, *sort_by)
         .write.mode(mode)
         .partitionBy(*partition_by)
