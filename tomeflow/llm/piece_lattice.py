@@ -19,10 +19,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -39,6 +41,8 @@ WORD = f"{SPACE}+[^{SPACE}]*"
 #: Words that every task holds at most. The rest is joined.
 FREQUENT_WORDS = 500_000
 LENGTH_BITS, RANK_BITS = 8, 24
+#: Characters of a word whose substrings are taken at once, so that the work grows with a word's length and not its square.
+SLICE = 64
 
 
 class Pieces:
@@ -114,12 +118,20 @@ def fold(word: str, edges: list[int], pieces: Pieces) -> list[int]:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Ids of distinct words, from rows (word, n) whose ``n`` is passed on. Words that hold no piece of two or more characters are left out."""
+    """Ids of distinct words, packed as 32-bit numbers, from rows (word, n) whose ``n`` is passed on.
+
+    Words that hold no piece of two or more characters are left out. If ``words`` is the result
+    of a grouping by word, its rows are not shuffled again.
+    """
     table = words.sparkSession.createDataFrame([(pieces.texts[i], rank) for rank, i in enumerate(pieces.ranked)], "piece string, rank long")
-    starts = words.filter(F.length("word") > 1).select("word", "n", F.explode(F.sequence(F.lit(0), F.length("word") - 2)).alias("start"))
-    spans = starts.select("word", "n", "start", F.explode(F.sequence(F.lit(2), F.least(F.lit(pieces.longest), F.length("word") - F.col("start")))).alias("length"))
+    # Each slice also holds the characters that a piece from its last place may cover.
+    slices = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{2,{SLICE + pieces.longest - 1}}})).{{1,{SLICE}}}"), F.lit(1))
+    sliced = words.select("word", "n", F.posexplode(slices).alias("slice", "part"))
+    starts = sliced.select("word", "n", "slice", "part", F.explode(F.sequence(F.lit(0), F.least(F.lit(SLICE - 1), F.length("part") - 2))).alias("at"))
+    spans = starts.select("word", "n", (F.col("slice") * SLICE + F.col("at")).alias("start"), "part", "at",
+                          F.explode(F.sequence(F.lit(2), F.least(F.lit(pieces.longest), F.length("part") - F.col("at")))).alias("length"))
     # The piece table has a fixed size.
-    lattice = spans.select("word", "n", "start", "length", F.expr("substring(word, start + 1, length)").alias("piece")).join(F.broadcast(table), "piece")
+    lattice = spans.select("word", "n", "start", "length", F.expr("substring(part, at + 1, length)").alias("piece")).join(F.broadcast(table), "piece")
     edge = F.shiftleft(F.shiftleft(F.col("start").cast("long"), LENGTH_BITS) + F.col("length"), RANK_BITS) + F.col("rank")
     edges = lattice.select("word", "n", edge.alias("edge")).groupBy("word").agg(F.first("n").alias("n"), F.collect_list("edge").alias("edges"))
 
@@ -127,14 +139,14 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         for batch in batches:
             lists = batch.column("edges")
             values, cuts = lists.flatten().to_pylist(), (pc.list_value_length(lists).to_numpy(zero_copy_only=False)).cumsum().tolist()
-            ids = [fold(word, values[i:j], pieces) for word, i, j in zip(batch.column("word").to_pylist(), [0, *cuts], cuts)]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(ids, pa.list_(pa.int32()))], names=["word", "n", "ids"])
+            ids = [array("i", fold(word, values[i:j], pieces)).tobytes() for word, i, j in zip(batch.column("word").to_pylist(), [0, *cuts], cuts)]
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(ids, pa.binary())], names=["word", "n", "ids"])
 
-    return edges.mapInArrow(encode, "word string, n long, ids array<int>")
+    return edges.mapInArrow(encode, "word string, n long, ids binary")
 
 
 @lru_cache(maxsize=1)
-def _dictionary(broadcast_id: int, value) -> dict[str, list[int]]:
+def _dictionary(broadcast_id: int, value) -> dict[str, bytes]:
     table = pa.ipc.open_stream(value.value).read_all()
     return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
 
@@ -148,9 +160,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, frequent_words: int = FREQ
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     words = texts.select(F.explode(F.regexp_extract_all(marked(F.col("text")), F.lit(WORD), F.lit(0))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    words = stage(words, scratch_path(spark, "words"))
-    found = encode_words(words, pieces)
-    encoded = stage(found, scratch_path(spark, "encoded-words"))
+    encoded = stage(encode_words(words, pieces), scratch_path(spark, "encoded-words"))
 
     # The least count with which a word is frequent, so that no more than the limit are.
     least, total = 1 << 62, 0
@@ -171,24 +181,35 @@ def encode_documents(docs: DataFrame, pieces: Pieces, frequent_words: int = FREQ
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _dictionary(id(shared), shared)
         for batch in runs(batches):
-            held = [(i, w) for i, text in enumerate(batch.column("text").to_pylist()) for w in set(split(text)) if w not in known]
+            held = [(i, w) for i, text in enumerate(batch.column("text").to_pylist()) for w in set(split(text)).difference(known)]
             owners = batch.column("doc_id").take(pa.array([i for i, _ in held], pa.int64()))
             yield pa.RecordBatch.from_arrays([owners, pa.array([w for _, w in held], pa.string())], names=["doc_id", "word"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _dictionary(id(shared), shared)
+        data = pa.array([pieces.data.get(i, b"") for i in range(max(pieces.data) + 1)], pa.binary())
         for batch in runs(batches):
-            lists, restored = [], []
-            for text, own in zip(batch.column("text").to_pylist(), batch.column("own").to_pylist()):
-                more = {x["word"]: x["ids"] for x in own or ()}
-                ids: list[int] = []
-                for word in split(text):
-                    part = known.get(word)
-                    # A word whose lattice has no edge consists of single characters.
-                    ids += part if part is not None else more[word] if word in more else fold(word, [], pieces)
-                lists.append(ids)
-                restored.append(pieces.decode(ids) == (text or "").replace(SPACE, " "))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lists, pa.list_(pa.int32())), pa.array(map(len, lists), pa.int32()), pa.array(restored)],
+            own = batch.column("own").flatten()
+            more = dict(zip(own.field("word").to_pylist(), own.field("ids").to_pylist()))
+            texts = batch.column("text").to_pylist()
+            packed = []
+            for text in texts:
+                words = split(text)
+                parts = list(map(known.get, words))
+                for i, part in enumerate(parts):
+                    if part is None:
+                        # A word whose lattice has no edge consists of single characters.
+                        parts[i] = more[words[i]] if words[i] in more else array("i", fold(words[i], [], pieces)).tobytes()
+                packed.append(b"".join(parts))
+            sizes = np.array([len(p) // 4 for p in packed], np.int32)
+            cuts = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
+            # The bytes of all pieces in a row are the texts again.
+            decoded = data.take(ids)
+            ends = np.append(0, np.cumsum(pc.binary_length(decoded).to_numpy(zero_copy_only=False), dtype=np.int64))[cuts]
+            body = decoded.buffers()[2].to_pybytes() if len(ids) else b""
+            restored = [body[i:j] == ((SPACE + text.replace(" ", SPACE)).encode() if text else b"") for text, i, j in zip(texts, ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(cuts), ids), pa.array(sizes), pa.array(restored)],
                                              names=["doc_id", "ids", "n_tokens", "restored"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
