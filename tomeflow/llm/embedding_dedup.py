@@ -52,8 +52,11 @@ def learn_codes(sample: np.ndarray, rotations: int, steps: int = 30, seed: int =
 
 
 def table_plan(rows: int, least: float, recall: float) -> tuple[int, int]:
-    """Bits of a key and number of tables for ``rows`` vectors, so that a pair with cosine ``least`` meets with chance ``recall``."""
-    bits = max(8, math.ceil(math.log2(max(rows, 2))) - 7)
+    """Bits of a key and number of tables for ``rows`` vectors of one label, so that a pair with cosine ``least`` meets with chance ``recall``.
+
+    A bucket then holds about as many vectors as one step compares.
+    """
+    bits = max(1, math.ceil(math.log2(max(rows, 1) / BLOCK_ROWS)))
     agree = (1 - math.acos(least) / math.pi) ** bits
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - agree))
 
@@ -101,8 +104,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.995)
     sound = given.filter(F.col("label").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda v: v != 0), F.lit(False)))
     classes = stage(sound.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), scratch_path(spark, "distinct-vectors"))
 
-    count = classes.count()
-    bits, tables = table_plan(count, least, recall)
+    labels = classes.groupBy("label").agg(F.count(F.lit(1)).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.coalesce(F.max("n"), F.lit(0)).alias("most")).first()
+    count = labels["all"]
+    bits, tables = table_plan(labels["most"], least, recall)
     widths = classes.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").limit(1).collect()
     width = widths[0]["width"] if widths else 1
     place = F.shiftrightunsigned(F.xxhash64("first_id"), 11) / F.lit(float(1 << 53))
