@@ -25,22 +25,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def build_session(
     master: str = "local[*]",
     app_name: str = "tomeflow",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     driver_memory: str = "8g",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Return a session configured for the library's jobs.
 
-    ``shuffle_partitions`` is the initial shuffle width; adaptive execution
-    coalesces small partitions and splits skewed ones at run time, so on a
-    cluster this should be sized for the largest stage (for example
-    ``input bytes / 128 MiB``).
+    ``shuffle_partitions`` is the initial shuffle width; without it the
+    setting of the installation holds. Adaptive execution coalesces small
+    partitions and splits skewed ones at run time, so on a cluster this should
+    be sized for the largest stage (for example ``input bytes / 128 MiB``).
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -55,6 +54,8 @@ def build_session(
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.ansi.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
