@@ -32,6 +32,8 @@ MAX_REPEATED_PERCENT = 30
 #: Standard deviations below these count as these, so that a value that nearly all texts share rejects no text that is slightly off.
 SPREAD_FLOORS = {"log_words": 0.5, "log_word_length": 0.12, "symbols": 0.06, "capitals": 0.06, "marks": 0.06, "duplicate_lines": 0.1, "stutter": 0.06}
 FEATURES = list(SPREAD_FLOORS)
+#: Squared distance that one in a thousand normally distributed documents exceeds: the 0.999 quantile of the chi-square distribution with a degree of freedom per feature.
+CUTOFF = 24.32
 #: Bands per unit of log distance.
 BANDS = 8
 
@@ -103,7 +105,7 @@ def with_estimates(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     return vectors.join(right, vectors["lang"].eqNullSafe(right["_lang"]) & vectors["source"].eqNullSafe(right["_source"])).drop("_lang", "_source")
 
 
-def quality_verdicts(docs: DataFrame, share: float = 0.75, steps: int = 3, cutoff: float = 40.0) -> DataFrame:
+def quality_verdicts(docs: DataFrame, share: float = 0.75, steps: int = 3, cutoff: float = CUTOFF) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, lang, source) with its counts and verdict.
 
     ``base_failed`` marks documents under ``MIN_WORDS`` words or with more than
