@@ -23,9 +23,15 @@ def _set_aside(docs: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, list
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language; missing language labels are filled in."""
+    """Drop documents without any language; missing language labels are filled in.
+
+    Without any label there is no language to tell, and all texts with a letter stay.
+    """
+    languages, chances = language_mixture.learn(docs)
+    if not languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     apart, columns = _set_aside(docs, ("lang_pred", "score", "lang_set"))
-    found = language_mixture.identify_languages(apart, *language_mixture.learn(docs))
+    found = language_mixture.identify_languages(apart, languages, chances)
     spoken = found.filter(F.col("lang_pred") != language_mixture.UNDETERMINED)
     return spoken.withColumn("lang", F.coalesce("lang", "lang_pred")).select(columns)
 

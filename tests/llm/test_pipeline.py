@@ -19,3 +19,10 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert seen[2][3].text == "mail <EMAIL> now please" and seen[2][3].n_chars == 23
     assert all(r.score == 0.5 and r.copy == i and r.spans == "x" for i, r in seen[3].items())
     assert set(seen[4]) == set(seen[3]) and all(r.restored for r in seen[4].values())
+
+
+def test_documents_without_language_labels_stay(spark, tmp_path):
+    texts = ["some words", "été", None, "", "123 !?", "more words here"]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.with_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 5}
