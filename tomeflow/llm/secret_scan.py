@@ -32,6 +32,8 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: Shortest string that the token test looks at.
 LEAST_LENGTH = 20
 CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
+#: The whole string, its parts between slashes and equals signs, and those between any separators.
+PARTS = [re.compile(rf"[{chars}]{{{LEAST_LENGTH},}}") for chars in ("A-Za-z0-9+/_=-", "A-Za-z0-9+_-", "A-Za-z0-9+")]
 UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 #: Hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 DIGEST = re.compile(r"([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})")
@@ -62,11 +64,17 @@ def random_strings(text: str, tokens: tiktoken.Encoding, most_chars_per_token: f
     """Spans of long strings that need more tokens than words or identifiers do."""
     if not any(len(word) >= LEAST_LENGTH for word in text.split()):
         return []
-    return [
-        ("random", m.start(), m.end()) for m in CANDIDATE.finditer(text)
-        if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and not UUID.fullmatch(m[0]) and not DIGEST.fullmatch(m[0])
-        and len(m[0]) < most_chars_per_token * len(tokens.encode_ordinary(m[0]))
-    ]
+    def suspicious(part: str) -> bool:
+        return (bool(re.search("[0-9]", part) and re.search("[A-Za-z]", part)) and not UUID.fullmatch(part) and not DIGEST.fullmatch(part)
+                and len(part) < most_chars_per_token * len(tokens.encode_ordinary(part)))
+
+    found = []
+    for run in CANDIDATE.finditer(text):
+        # Ordinary words of a path or name can hide a random part, so smaller and smaller parts are tried.
+        for parts in PARTS:
+            spans = [("random", m.start(), m.end()) for m in parts.finditer(text, run.start(), run.end()) if suspicious(m[0])]
+            found += [x for x in spans if all(x[2] <= s or e <= x[1] for _, s, e in found)]
+    return sorted(found, key=lambda x: x[1])
 
 
 def _joined(spans: list[tuple[str, int, int]]) -> str:
