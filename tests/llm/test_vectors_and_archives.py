@@ -28,6 +28,21 @@ def test_vectors_against_all_pairs(spark):
     assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_close_vectors_meet_despite_a_common_direction():
+    draw = np.random.default_rng(3)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    # Each pair shares the common direction and has cosine 0.7 + 0.3 * 0.8 = 0.94.
+    own = unit(draw.normal(size=(6000, 63)))
+    aside = draw.normal(size=own.shape)
+    near = 0.8 * own + 0.6 * unit(aside - (aside * own).sum(1, keepdims=True) * own)
+    x, y = (np.hstack([np.full((6000, 1), 0.7**0.5), 0.3**0.5 * v]) for v in (own, near))
+    bits, tables = embedding_dedup.table_plan(1_000_000, 0.94, 0.995, float((x.mean(0) ** 2).sum()))
+    centre, axes = embedding_dedup.learn_codes(x, -(-bits * tables // 64), steps=5)
+    keys = [((v - centre) @ axes > 0)[:, : bits * tables].reshape(len(v), tables, bits) for v in (x, y)]
+    assert (keys[0] == keys[1]).all(2).any(1).mean() > 0.98
+    assert embedding_dedup.table_plan(1_000_000, 0.94, 0.995, 0.95) == (0, 1)
+
+
 def test_archives_in_small_ranges(spark, tmp_path):
     draw = np.random.default_rng(2)
     html = [None, "", "é" * 60, "short"] + ["".join(map(chr, draw.integers(32, 9000, n))) for n in (99, 5_000, 70_000)]

@@ -51,13 +51,18 @@ def learn_codes(sample: np.ndarray, rotations: int, steps: int = 30, seed: int =
     return centre, np.hstack(bits)
 
 
-def table_plan(rows: int, least: float, recall: float) -> tuple[int, int]:
+def table_plan(rows: int, least: float, recall: float, common: float = 0.0) -> tuple[int, int]:
     """Bits of a key and number of tables for ``rows`` vectors of one label, so that a pair with cosine ``least`` meets with chance ``recall``.
 
-    A bucket then holds about as many vectors as one step compares.
+    A bucket then holds about as many vectors as one step compares. ``common`` is the squared
+    length of the vectors' mean. Codes are signs after the mean is subtracted, which widens the
+    angle of a pair. Where even average pairs reach ``least``, no key tells close pairs from
+    others, and all vectors share one bucket.
     """
+    if common >= least:
+        return 0, 1
     bits = max(1, math.ceil(math.log2(max(rows, 1) / BLOCK_ROWS)))
-    agree = (1 - math.acos(least) / math.pi) ** bits
+    agree = (1 - math.acos(1 - (1 - least) / (1 - common)) / math.pi) ** bits
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - agree))
 
 
@@ -106,12 +111,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.995)
 
     labels = classes.groupBy("label").agg(F.count(F.lit(1)).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"), F.coalesce(F.max("n"), F.lit(0)).alias("most")).first()
     count = labels["all"]
-    bits, tables = table_plan(labels["most"], least, recall)
     widths = classes.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").limit(1).collect()
     width = widths[0]["width"] if widths else 1
     place = F.shiftrightunsigned(F.xxhash64("first_id"), 11) / F.lit(float(1 << 53))
     sample = classes.filter((F.size("embedding") == width) & (place < TRAINING_ROWS / max(count, 1))).select("embedding").toArrow()["embedding"]
-    model = learn_codes(_unit(sample) if len(sample) else np.eye(width), math.ceil(bits * tables / width))
+    known = _unit(sample) if len(sample) else np.eye(width)
+    bits, tables = table_plan(labels["most"], least, recall, float((known.mean(0) ** 2).sum()))
+    model = learn_codes(known, max(1, math.ceil(bits * tables / width)))
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, axes = model
@@ -122,7 +128,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.995)
             fits = pc.equal(pc.list_value_length(batch.column("embedding")), width).to_numpy(zero_copy_only=False)
             if fits.any():
                 signs = (_unit(batch.column("embedding").filter(pa.array(fits))) - centre) @ axes > 0
-                keys[fits] = signs[:, : bits * tables].reshape(-1, tables, bits) @ weights
+                keys[fits] = signs[:, : bits * tables].reshape(len(signs), tables, bits) @ weights
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int64()))], names=[*batch.schema.names, "keys"])
 
     kind = lambda c: classes.schema[c].dataType.simpleString()
