@@ -3,10 +3,10 @@
 E-mail addresses, network addresses, card and phone numbers in their exact forms are
 always found. Personal data also comes in looser forms, so generators with high recall
 propose every longer number and everything around an at-sign. Gradient-boosted trees
-judge these candidates by their format and the words before them. They learn from a
-bounded sample of documents, in which a candidate counts as personal if it covers an
-exact form, and the score from which a candidate is redacted is calibrated on documents
-that were left out of training.
+judge these candidates by their format and the words before them. They learn from the
+labelled formats below, filled with drawn digits and names, and the score from which a
+candidate is redacted is calibrated on examples that were left out of training. So what
+counts as personal doesn't depend on which forms are common in the documents.
 
 The fitted trees become one SQL expression that is evaluated inside each document's
 array of candidates. So scanning and redacting read every text once and shuffle nothing.
@@ -14,6 +14,7 @@ array of candidates. So scanning and redacting read every text once and shuffle
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.ml.classification import GBTClassifier
@@ -21,8 +22,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
-from ..sources.files import stage
 from ..sources.tables import read_table
 
 #: Exact forms. Possessive repeats never turn back, which keeps long runs of digits or letters linear.
@@ -36,14 +35,29 @@ FORMS = {
 GENERATORS = {
     "number": r"(?<![0-9A-Za-z])[(+]?[0-9](?:[\x20()./-]{0,3}[0-9]){6,}+",
     "groups": r"(?<![0-9])[0-9]{2,4}[\x20./-][0-9]{2,4}[\x20./-][0-9]{2,4}(?![0-9])",
-    "at": r"(?<!\S)[^\s@]++(?:@|\x20?[(\[]at[)\]]\x20?)[^\s@]++",
+    "at": r"(?<![^\s(\[])[^\s@(\[]++(?:@|\x20?[(\[](?i:at)[)\]]\x20?)[^\s@(\[]++(?:\x20?[(\[](?i:dot)[)\]]\x20?[^\s@(\[]++)*+",
 }
 CONTEXT = 24
 CONTEXT_WORDS = r"(?i)(tel|phone|call|mobile|fax|mail|contact|write|card|visa|account|address|host)[^A-Za-z0-9]*$"
-FEATURES = ["digits", "letters", "spaces", "dots", "hyphens", "brackets", "plus", "at", "longest", "checksum", "announced", "glued"]
-#: Documents that the trees learn from at most, about; a fifth of them calibrates the threshold.
-TRAINING_ROWS = 20_000
-#: Share of redacted candidates that must be right among the calibration documents.
+FEATURES = ["digits", "letters", "spaces", "dots", "hyphens", "slashes", "brackets", "plus", "at", "longest", "checksum", "trunk", "domain", "announced", "glued"]
+#: Labelled formats: # is a digit, NAME and HOST are words. These are personal wherever they stand.
+PERSONAL = [
+    "(###) ###-####", "(###) ### ####", "(###)###-####", "###-###-####", "###.###.####", "### ### ####", "1-###-###-####", "1 (###) ###-####",
+    "0## #######", "0### ######", "0###/######", "0##-########", "0# ## ## ## ##", "(0##) #######", "00## ## #######", "00## ### ######", "###-##-####",
+    "NAME [at] HOST.org", "NAME(at)HOST.com", "NAME.NAME [at] HOST.co.uk", "NAME## (at) HOST.net", "NAME [at] HOST [dot] org", "NAME(at)HOST(dot)com", "NAME@HOSTé.fr", "NAME@HOST[dot]com",
+]
+#: Personal only where the words before announce contact data.
+ANNOUNCED = ["###-####", "### ####", "#######", "########", "##########", "###########"]
+#: Dates, amounts, versions, article numbers and the like.
+OTHER = [
+    "20##-0#-1#", "19##-1#-2#", "1#.0#.20##", "0#.1#.19##", "0#/1#/20##", "1#/2#/20##", "20##-0#-1# 1#", "0#.0#.20## - 1#.0#.20##", "19##-20##", "20##/20##", "19## 19## 20##",
+    "# ### ###", "## ### ###", "### ### ###", "# ### ### ###", "## ### ### ###", "#.###.###", "###.###.###", "#######.##", "##.##.##", "##.##.####", "3##.##.##.#", "###.###.###.###",
+    "978-#-##-######-#", "978##########", "#####-####", "#####-#####", "######-######", "#######-#######", "####-####-####", "####-####-####-####", "#### #### #### ####",
+    "############", "##############", "################", "####################", "NAME [at] HOST", "NAME [at] HOST.", "NAME@HOST", "NAME@#.##", "NAME@#.#.#", "##@##", "#@#.##",
+]
+#: Examples of each format, half of them announced.
+EXAMPLES = 40
+#: Share of redacted candidates that must be right among the calibration examples.
 PRECISION = 0.98
 
 
@@ -99,8 +113,9 @@ def _features(span: Column) -> Column:
     start = span["start"]
     before = F.substring(F.col("_text"), F.greatest(start - CONTEXT + 1, F.lit(1)), F.least(start, F.lit(CONTEXT)))
     after = F.substring(F.col("_text"), span["end"] + 1, F.lit(1))
-    values = [count("0-9"), count("A-Za-z"), count(r"\x20"), count("."), count("-"), count("()"), count("+"), count("@"),
-              F.array_max(F.transform(F.split(found, "[^0-9]+"), F.length)), F.call_function("luhn_check", _digits(found)), before.rlike(CONTEXT_WORDS), after.rlike("[A-Za-z0-9_]")]
+    values = [count("0-9"), count("A-Za-z"), count(r"\x20"), count("."), count("-"), count("/"), count(r"()\[\]"), count("+"), count("@"),
+              F.array_max(F.transform(F.split(found, "[^0-9]+"), F.length)), F.call_function("luhn_check", _digits(found)),
+              found.rlike("^[(]?0"), found.rlike(r"(?i)(\.|[(\[]dot[)\]]\x20?)\p{L}{2,}\P{L}*$"), before.rlike(CONTEXT_WORDS), after.rlike("[A-Za-z0-9_]")]
     return F.array(*[F.coalesce(v.cast("double"), F.lit(0.0)) for v in values])
 
 
@@ -127,22 +142,28 @@ def tree_expression(tree: str, features: Column) -> Column:
     return read()
 
 
-def fit_judge(docs: DataFrame, trees: int = 8, depth: int = 3) -> dict:
-    """Trees and threshold learned from a sample of ``docs`` (doc_id, text).
-
-    Without both personal and other candidates in the sample there are no trees, and no
-    candidate is redacted beyond the exact forms.
-    """
-    share = min(1.0, TRAINING_ROWS / max(1, docs.count()))
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(8)), 11) / F.lit(float(1 << 53))
-    sample = _spotted(docs.select("doc_id", "text").filter(place < share))
-    rows = sample.select("doc_id", "_base", F.explode("_more").alias("c")).select(
-        F.col("c.x").alias("x"), _overlaps(F.col("c"), F.col("_base")).cast("double").alias("label"), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("calibrates"))
-    rows = stage(rows, scratch_path(docs.sparkSession, "span-candidates"))
-    train = rows.filter("not calibrates").select(array_to_vector("x").alias("features"), "label").coalesce(2)
-    if train.select("label").distinct().count() < 2:
-        return {"trees": [], "weights": [], "threshold": 1.0}
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=8).fit(train)
+def labelled_examples(seed: int = 8) -> list[tuple[str, float, bool]]:
+    """Short texts that hold one span each, whether it is personal (1 or 0), and whether it is kept for calibration."""
+    draw = random.Random(seed)
+    word = lambda: "".join(draw.choice("abcdefghijklmnoprstuvwz") for _ in range(draw.randrange(3, 10)))
+    fill = lambda m: word() if len(m[0]) > 1 else draw.choice("0123456789" if m.start() else "123456789")
+    rows = []
+    for form in PERSONAL + ANNOUNCED + OTHER:
+        for i in range(EXAMPLES):
+            announced = i % 2 == 1
+            before = draw.choice(["phone", "call", "contact:", "mail", "tel."]) if announced else word()
+            personal = form in PERSONAL or announced and form in ANNOUNCED
+            rows.append((f"{before} {re.sub('#|NAME|HOST', fill, form)} {word()}", float(personal), i % 10 < 2))
+    return rows
+
+
+def fit_judge(docs: DataFrame, trees: int = 20, depth: int = 5) -> dict:
+    """Trees and threshold learned from the labelled formats, in the session of ``docs``."""
+    examples = docs.sparkSession.createDataFrame(labelled_examples(), "text string, label double, calibrates boolean").coalesce(1)
+    rows = _spotted(examples).select(F.explode("_more").alias("c"), "_base", "label", "calibrates").filter(~_overlaps(F.col("c"), F.col("_base"))).select(
+        F.col("c.x").alias("x"), "label", "calibrates").checkpoint()
+    train = rows.filter("not calibrates").select(array_to_vector("x").alias("features"), "label")
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=64, seed=8).fit(train)
     judged = model.transform(rows.filter("calibrates").withColumn("features", array_to_vector("x")))
     steps = judged.groupBy(F.floor(vector_to_array("probability")[1] * 100).alias("step")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).collect()
     right = n = 0
