@@ -1,15 +1,17 @@
-"""SentencePiece encoding and decoding with a lattice that is built by joins.
+"""SentencePiece encoding and decoding through a lattice of pieces.
 
 A text is cut into words: runs of spaces, written as ``▁``, with the characters that
-follow. Pieces never reach across a word, so every distinct word is encoded once:
+follow. Pieces never reach across a word, so a task encodes each distinct word once:
 
-1. All substrings of a word up to the longest piece meet the piece table in an
-   equi-join. What is found are the edges of the word's lattice.
+1. The substrings of many words at once, up to the longest piece, are matched with the
+   table of pieces by array operations. What is found are the edges of the words' lattices.
 2. The edges are grouped by word and folded into the word's pieces. For vocabularies of
    type BPE the fold merges the best-ranked edge first, since the best-scoring path
    (Viterbi) gives other ids there than the vocabulary was made for.
-3. Documents look their words up. Frequent words travel to every task in a dictionary of
-   limited size; the others are joined to the documents that hold them.
+3. Documents look their words up in a dictionary of limited size, which ends with the task.
+
+Texts stay where they lie: nothing is shuffled, and only the table of pieces, whose size
+the vocabulary file sets, is sent to the tasks.
 
 Characters without a piece become bytes, so any text can be restored from its ids. A
 ``▁`` in a text counts as a space.
@@ -21,28 +23,28 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ..session import scratch_path
-from ..sources.files import stage
 from ..sources.tables import read_table
 from .word_hashing import runs
 
 SPACE = "▁"
 WORD = f"{SPACE}+[^{SPACE}]*"
-#: Words that every task holds at most. The rest is joined.
-FREQUENT_WORDS = 500_000
-LENGTH_BITS, RANK_BITS = 8, 24
-#: Characters of a word whose substrings are taken at once, so that the work grows with a word's length and not its square.
-SLICE = 64
+#: A task forgets the words it has encoded when they are more than these.
+HELD_WORDS = 100_000
+#: Words whose lattices are built at once.
+LATTICE_WORDS = 10_000
+#: Characters of a word that is folded together with others.
+SHORT = 48
+LENGTH_BITS, RANK_BITS, CODE_BITS = 8, 24, 21
+NO_EDGE = 1 << RANK_BITS
 
 
 class Pieces:
@@ -65,6 +67,22 @@ class Pieces:
         self.data = {i: piece.encode() for i, piece in self.texts.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         if self.longest >= 1 << LENGTH_BITS or len(self.ranked) >= 1 << RANK_BITS:
             raise ValueError(f"{path} has too long or too many pieces")
+        self._grow()
+
+    def _grow(self) -> None:
+        """Arrays of the tree of all beginnings of pieces. Node ``i + 1`` is reached by ``steps[i]``: the node before it and a character."""
+        level, nodes, ranks = {"": 0}, [], {self.texts[i]: rank for rank, i in enumerate(self.ranked)}
+        beginnings = {piece[:end] for piece in ranks for end in range(1, len(piece) + 1)}
+        # Nodes are numbered by the order of their steps, which begin with the number of a shorter beginning.
+        for length in range(1, self.longest + 1):
+            step = sorted(((level[text[:-1]] << CODE_BITS) + ord(text[-1]), text) for text in beginnings if len(text) == length)
+            level = {text: len(nodes) + i + 1 for i, (_, text) in enumerate(step)}
+            nodes += step
+        self.steps = np.array([key for key, _ in nodes], np.int64)
+        self.ranks = np.array([-1, *(ranks.get(text, -1) for _, text in nodes)], np.int64)
+        self.ranked_ids = np.array(self.ranked, np.int64)
+        self.byte_ids = np.array([self.bytes[b] for b in range(256)], np.int32)
+        self.letters = np.array(sorted((ord(letter), i) for letter, i in self.characters.items()), np.int64).T.copy()
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the space that encoding puts in front. Ids without a text are skipped."""
@@ -77,11 +95,6 @@ def vocabulary(path: str | None = None) -> Pieces:
     return Pieces(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-def marked(text: Column) -> Column:
-    """``text`` with marks for spaces and one in front; null where nothing is to be encoded."""
-    return F.when(F.length(text) > 0, F.concat(F.lit(SPACE), F.translate(text, " ", SPACE)))
-
-
 def fold(word: str, edges: list[int], pieces: Pieces) -> list[int]:
     """Ids of a word: neighbours are merged while an edge covers them, best rank first, then from the left.
 
@@ -117,90 +130,107 @@ def fold(word: str, edges: list[int], pieces: Pieces) -> list[int]:
     return ids
 
 
-def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Ids of distinct words, packed as 32-bit numbers, from rows (word, n) whose ``n`` is passed on.
+def _edges(codes: np.ndarray, stops: np.ndarray, pieces: Pieces) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Length, starts and ranks of all substrings that are pieces of two or more characters.
 
-    Words that hold no piece of two or more characters are left out. If ``words`` is the result
-    of a grouping by word, its rows are not shuffled again.
+    Substrings grow by one character at a time from every place at once, up to ``stops``, and
+    those that no longer start any piece are dropped.
     """
-    table = words.sparkSession.createDataFrame([(pieces.texts[i], rank) for rank, i in enumerate(pieces.ranked)], "piece string, rank long")
-    # Each slice also holds the characters that a piece from its last place may cover.
-    slices = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{2,{SLICE + pieces.longest - 1}}})).{{1,{SLICE}}}"), F.lit(1))
-    sliced = words.select("word", "n", F.posexplode(slices).alias("slice", "part"))
-    starts = sliced.select("word", "n", "slice", "part", F.explode(F.sequence(F.lit(0), F.least(F.lit(SLICE - 1), F.length("part") - 2))).alias("at"))
-    spans = starts.select("word", "n", (F.col("slice") * SLICE + F.col("at")).alias("start"), "part", "at",
-                          F.explode(F.sequence(F.lit(2), F.least(F.lit(pieces.longest), F.length("part") - F.col("at")))).alias("length"))
-    # The piece table has a fixed size.
-    lattice = spans.select("word", "n", "start", "length", F.expr("substring(part, at + 1, length)").alias("piece")).join(F.broadcast(table), "piece")
-    edge = F.shiftleft(F.shiftleft(F.col("start").cast("long"), LENGTH_BITS) + F.col("length"), RANK_BITS) + F.col("rank")
-    edges = lattice.select("word", "n", edge.alias("edge")).groupBy("word").agg(F.first("n").alias("n"), F.collect_list("edge").alias("edges"))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("edges")
-            values, cuts = lists.flatten().to_pylist(), (pc.list_value_length(lists).to_numpy(zero_copy_only=False)).cumsum().tolist()
-            ids = [array("i", fold(word, values[i:j], pieces)).tobytes() for word, i, j in zip(batch.column("word").to_pylist(), [0, *cuts], cuts)]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(ids, pa.binary())], names=["word", "n", "ids"])
-
-    return edges.mapInArrow(encode, "word string, n long, ids binary")
-
-
-@lru_cache(maxsize=1)
-def _dictionary(broadcast_id: int, value) -> dict[str, bytes]:
-    table = pa.ipc.open_stream(value.value).read_all()
-    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
+    at, node = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+    for length in range(1, pieces.longest + 1):
+        inside = at + length <= stops[at]
+        at, node = at[inside], node[inside]
+        keys = (node << CODE_BITS) + codes[at + length - 1]
+        found = np.minimum(np.searchsorted(pieces.steps, keys), len(pieces.steps) - 1)
+        known = pieces.steps[found] == keys
+        at, node = at[known], found[known] + 1
+        ranks = pieces.ranks[node]
+        yield length, at[ranks >= 0], ranks[ranks >= 0]
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+
+
+def fold_long(word: str, pieces: Pieces) -> list[int]:
+    """Ids of one word of any length."""
+    edges = [((at << LENGTH_BITS) + length << RANK_BITS) + ranks for length, at, ranks in _edges(_codes(word), np.full(len(word), len(word)), pieces)]
+    return fold(word, np.concatenate(edges).tolist(), pieces)
+
+
+def fold_all(words: list[str], pieces: Pieces) -> list[bytes]:
+    """Ids of many short words as 32-bit numbers: each round merges the best edge of every word, as ``fold`` does."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    codes, n = _codes("".join(words)), int(sizes.sum())
+    first = np.cumsum(sizes) - sizes
+    ranks = np.full((n, pieces.longest + 1), NO_EDGE, np.int64)
+    for length, at, found in _edges(codes, np.repeat(first + sizes, sizes), pieces):
+        ranks[at, length] = found
+    # A symbol is known by its start. No edge reaches into the next word, so words need no borders here.
+    ends, before, whole = np.append(np.arange(1, n + 1), n + pieces.longest + 1), np.arange(-1, n), np.ones(n, bool)
+
+    def pair(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Rank and start of the edge that would join two symbols."""
+        length = end - start
+        return (ranks[start, np.where(length <= pieces.longest, length, 0)] << 32) + start
+
+    waiting = pair(np.arange(n), ends[ends[:-1]])
+    while True:
+        best = np.minimum.reduceat(waiting, first)
+        start = best[best < NO_EDGE << 32] & 0xFFFFFFFF
+        if not len(start):
+            break
+        middle = ends[start]
+        end = ends[middle]
+        ends[start], before[end], whole[middle], waiting[middle] = end, start, False, NO_EDGE << 32
+        waiting[start] = pair(start, ends[end])
+        follows = before[start] >= 0
+        left = before[start][follows]
+        waiting[left] = pair(left, end[follows])
+
+    symbols = np.flatnonzero(whole)
+    lengths = ends[symbols] - symbols
+    place = np.minimum(np.searchsorted(pieces.letters[0], codes[symbols]), len(pieces.letters[0]) - 1)
+    letters = np.where(pieces.letters[0][place] == codes[symbols], pieces.letters[1][place], -1)
+    ids = np.where(lengths > 1, pieces.ranked_ids[np.where(lengths > 1, ranks[symbols, lengths], 0)], letters).astype(np.int32)
+    # Characters that are no piece give an id for each byte.
+    strange = codes[symbols[ids < 0]]
+    widths = np.ones(len(symbols), np.int64)
+    widths[ids < 0] += sum((strange >= least).astype(np.int64) for least in (0x80, 0x800, 0x10000))
+    single = np.repeat(ids < 0, widths)
+    ids = np.repeat(ids, widths)
+    ids[single] = pieces.byte_ids[np.frombuffer(strange.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)]
+    cuts = (np.append(0, np.cumsum(widths))[np.searchsorted(symbols, np.append(first, n))] * 4).tolist()
+    data = ids.tobytes()
+    return [data[i:j] for i, j in zip(cuts, cuts[1:])]
+
+
+def encode_words(words: list[str], pieces: Pieces) -> dict[str, bytes]:
+    """Ids of distinct words as 32-bit numbers."""
+    ids = {word: array("i", fold_long(word, pieces)).tobytes() for word in words if len(word) > SHORT}
+    short = [word for word in words if len(word) <= SHORT]
+    for i in range(0, len(short), LATTICE_WORDS):
+        part = short[i : i + LATTICE_WORDS]
+        ids |= zip(part, fold_all(part, pieces))
+    return ids
 
 
-def encode_documents(docs: DataFrame, pieces: Pieces, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def encode_documents(docs: DataFrame, pieces: Pieces, held_words: int = HELD_WORDS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``ids``, ``n_tokens`` and ``restored``.
 
     ``restored`` tells whether decoding the ids gives the text back. Null and empty texts have
     no ids. Repeated rows are encoded each.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
-    words = texts.select(F.explode(F.regexp_extract_all(marked(F.col("text")), F.lit(WORD), F.lit(0))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    encoded = stage(encode_words(words, pieces), scratch_path(spark, "encoded-words"))
-
-    # The least count with which a word is frequent, so that no more than the limit are.
-    least, total = 1 << 62, 0
-    for row in encoded.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
-        total += row["words"]
-        if total > frequent_words:
-            break
-        least = row["n"]
-    frequent = encoded.filter(F.col("n") >= least).select("word", "ids").toArrow()
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, frequent.schema) as stream:
-        stream.write_table(frequent)
-    shared = spark.sparkContext.broadcast(sink.getvalue().to_pybytes())
-
-    def split(text: str | None) -> list[str]:
-        return re.findall(WORD, SPACE + text.replace(" ", SPACE)) if text else []
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _dictionary(id(shared), shared)
-        for batch in runs(batches):
-            held = [(i, w) for i, text in enumerate(batch.column("text").to_pylist()) for w in set(split(text)).difference(known)]
-            owners = batch.column("doc_id").take(pa.array([i for i, _ in held], pa.int64()))
-            yield pa.RecordBatch.from_arrays([owners, pa.array([w for _, w in held], pa.string())], names=["doc_id", "word"])
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _dictionary(id(shared), shared)
+        known = {}
         data = pa.array([pieces.data.get(i, b"") for i in range(max(pieces.data) + 1)], pa.binary())
         for batch in runs(batches):
-            own = batch.column("own").flatten()
-            more = dict(zip(own.field("word").to_pylist(), own.field("ids").to_pylist()))
-            texts = batch.column("text").to_pylist()
-            packed = []
-            for text in texts:
-                words = split(text)
-                parts = list(map(known.get, words))
-                for i, part in enumerate(parts):
-                    if part is None:
-                        # A word whose lattice has no edge consists of single characters.
-                        parts[i] = more[words[i]] if words[i] in more else array("i", fold(words[i], [], pieces)).tobytes()
-                packed.append(b"".join(parts))
+            texts = [SPACE + text.replace(" ", SPACE) if text else "" for text in batch.column("text").to_pylist()]
+            split = [re.findall(WORD, text) for text in texts]
+            if len(known) > held_words:
+                known = {}
+            known |= encode_words(list(set(chain.from_iterable(split)).difference(known)), pieces)
+            packed = [b"".join(map(known.__getitem__, words)) for words in split]
             sizes = np.array([len(p) // 4 for p in packed], np.int32)
             cuts = np.append(0, np.cumsum(sizes)).astype(np.int32)
             ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
@@ -208,15 +238,12 @@ def encode_documents(docs: DataFrame, pieces: Pieces, frequent_words: int = FREQ
             decoded = data.take(ids)
             ends = np.append(0, np.cumsum(pc.binary_length(decoded).to_numpy(zero_copy_only=False), dtype=np.int64))[cuts]
             body = decoded.buffers()[2].to_pybytes() if len(ids) else b""
-            restored = [body[i:j] == ((SPACE + text.replace(" ", SPACE)).encode() if text else b"") for text, i, j in zip(texts, ends, ends[1:])]
+            restored = [body[i:j] == text.encode() for text, i, j in zip(texts, ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(cuts), ids), pa.array(sizes), pa.array(restored)],
                                              names=["doc_id", "ids", "n_tokens", "restored"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    tail = texts.mapInArrow(rare, f"doc_id {kind}, word string").join(encoded.filter(F.col("n") < least), "word")
-    tail = tail.groupBy(F.col("doc_id").alias("_owner")).agg(F.collect_set(F.struct("word", "ids")).alias("own"))
-    held = texts.join(tail, texts["doc_id"].eqNullSafe(tail["_owner"]), "left").drop("_owner")
-    return held.mapInArrow(encode, f"doc_id {kind}, ids array<int>, n_tokens int, restored boolean")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, n_tokens int, restored boolean")
 
 
 def decode_documents(tokens: DataFrame, pieces: Pieces) -> DataFrame:
