@@ -159,7 +159,8 @@ def documents_manifest(spark: SparkSession, folder: str) -> DataFrame:
     leaf = record_digest([F.col(name) for name in FIELDS])
     changes = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
     leaves = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(changes, record_digest(altered)).alias("altered"))
-    proven = with_proofs(leaves)
+    # Texts are read once; sorting the leaves by ranges would read them again for its sample.
+    proven = with_proofs(stage(leaves, scratch_path(spark, "manifest-digests")))
     folded = fold_proof(F.coalesce("altered", "leaf"), F.col("proof"))
     return proven.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
