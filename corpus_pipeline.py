@@ -37,9 +37,20 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    copies = jaccard_groups.similar_documents(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(stage(copies, scratch_path(spark, "near-copies")), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near copies.
+
+    Rows whose id is null or repeats are told apart by their texts, and equal ones become one.
+    """
+    keyed = docs.withColumn("_key", F.col("doc_id").cast("long"))
+    counts = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("n"))
+    unclear = stage(counts.filter("n > 1 or _id is null").select("_id"), scratch_path(spark, "unclear-ids"))
+    if not unclear.isEmpty():
+        same = docs["doc_id"].eqNullSafe(unclear["_id"])
+        told = docs.join(unclear, same, "left_semi").withColumn("_key", F.xxhash64("doc_id", "text")).dropDuplicates(["_key"])
+        keyed = stage(keyed.join(unclear, same, "left_anti").unionByName(told), scratch_path(spark, "keyed-documents"))
+    found = jaccard_groups.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    copies = stage(found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_key")), scratch_path(spark, "near-copies"))
+    return keyed.join(copies, "_key", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
