@@ -26,3 +26,11 @@ def test_documents_without_language_labels_stay(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
     kept = corpus_pipeline.with_language(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 5}
+
+
+def test_one_of_each_group_stays_whatever_its_id(spark, tmp_path):
+    words = [" ".join(f"{start}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)) for start in ("one", "two", "six")]
+    rows = [(1, words[0]), (1, words[0]), (1, words[1]), (None, words[1]), (None, words[1] + " end"), (None, words[2]), (7, words[2]), (8, "short text"), (8, "another text"), (9, None), (9, None)]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    texts = sorted((r.text or "").removesuffix(" end") for r in kept.collect())
+    assert kept.columns == ["doc_id", "text"] and texts == sorted([*words, "short text", "another text", ""])
