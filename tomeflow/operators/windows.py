@@ -40,9 +40,12 @@ def _partitions(df: DataFrame, n: int | None) -> int:
 def _ranged(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFrame:
     """Range-partitioned on ``order``, sorted inside partitions, with partition
     id ``_pid`` and in-partition index ``_lix`` (0-based)."""
-    ranged = df.repartitionByRange(_partitions(df, n), *order).sortWithinPartitions(*order)
-    mid = F.monotonically_increasing_id()
-    numbered = ranged.withColumn("_mid", mid).select(
+    return _sliced(df.repartitionByRange(_partitions(df, n), *order).sortWithinPartitions(*order))
+
+
+def _sliced(df: DataFrame) -> DataFrame:
+    """``df`` in its present partitions, with partition id ``_pid`` and in-partition index ``_lix`` (0-based)."""
+    numbered = df.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright("_mid", _LOCAL_BITS).alias("_pid"),
         F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_lix"),
@@ -57,6 +60,19 @@ def _sort_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
+def partition_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
+    """Add a 1-based row number over the whole table, in no particular order.
+
+    Rows are numbered where they lie, so nothing is sorted or moved.
+    """
+    sliced = _sliced(df)
+    counts = sliced.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    numbered = sliced.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + F.col("_lix") + 1)
+    return numbered.drop("_pid", "_lix", "_off")
+
+
 def global_row_number(df: DataFrame, order: Sequence[str | Column], name: str = "row_number",
                       num_partitions: int | None = None, with_total: bool = False) -> DataFrame:
     """Add a 1-based row number over the whole table in ``order``.

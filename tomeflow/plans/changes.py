@@ -17,7 +17,7 @@ from ..functions.changes import lsn_key
 from ..operators import cdc
 from ..operators.relational import latest_per_key
 from ..session import scratch_path
-from ..sources.tables import read_table
+from ..sources.tables import path_exists, read_table
 
 ORDERS_TABLE = "shop.orders_source"
 DEFAULT_CONSUMER = "orders_silver_loader"
@@ -151,7 +151,7 @@ def append_to_bronze(spark: SparkSession, bronze_path: str, log: DataFrame) -> i
     Re-running on the same log writes nothing, because rows already stored
     are anti-joined away first.
     """
-    existing = spark.read.parquet(bronze_path) if _exists(spark, bronze_path) else None
+    existing = spark.read.parquet(bronze_path) if path_exists(spark, bronze_path) else None
     rows = new_bronze_rows(existing, log).checkpoint(eager=True)
     n = rows.count()
     if n or existing is None:
@@ -192,7 +192,7 @@ def change_log_to_bronze(spark: SparkSession, folder: str, bronze_path: str | No
     append_to_bronze(spark, bronze_path, log)
     bronze = spark.read.parquet(bronze_path)
     offsets_path = bronze_path.rstrip("/") + "_offsets"
-    stored = spark.read.parquet(offsets_path) if _exists(spark, offsets_path) else None
+    stored = spark.read.parquet(offsets_path) if path_exists(spark, offsets_path) else None
     commit_offsets(bronze, DEFAULT_CONSUMER, stored).checkpoint(eager=True).write.mode("overwrite").parquet(offsets_path)
     return bronze
 
@@ -492,23 +492,6 @@ SELECT * FROM j WHERE operation IS NOT NULL
 """
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable table (a missing folder raises on read)."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    return _exists(spark, path)
-
-
-
 def unreadable_customer_messages_from(messages: DataFrame) -> DataFrame:
     """Messages of a frame that could not be decoded, with partition and offset."""
     return cdc.unreadable_messages(messages).select(

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import settlement
 from ..session import scratch_path
-from ..sources.tables import read_table
-from .changes import path_exists
+from ..sources.tables import path_exists, read_table
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -178,7 +178,7 @@ def bronze_order_rows(orders: DataFrame, batch_id: str, source_system: str, as_o
 
 def land_batch(spark: SparkSession, bronze_path: str, rows: DataFrame, batch_id: str) -> bool:
     """Append a batch to the bronze folder unless that batch id is already landed."""
-    from .changes import path_exists
+    from ..sources.tables import path_exists
 
     if path_exists(spark, bronze_path):
         landed = spark.read.parquet(bronze_path).filter(F.col("batch_id") == batch_id).limit(1).count()

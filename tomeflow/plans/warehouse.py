@@ -270,7 +270,7 @@ def load_fact(existing: DataFrame | None, loadable: DataFrame) -> DataFrame:
     rows = loadable
     if existing is not None:
         rows = rows.join(existing.select("order_item_id"), "order_item_id", "left_anti")
-    keyed = assign_keys(rows, "order_line_key", ["order_item_id"], existing=existing)
+    keyed = assign_keys(rows, "order_line_key", existing=existing)
     keyed = keyed.select("order_line_key", *FACT_COLUMNS, "customer_key", "book_key")
     return keyed if existing is None else existing.select(*keyed.columns).unionByName(keyed)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.relational import latest_per_key
 from ..plans import inputs
-from ..plans.changes import path_exists
+from ..sources.tables import path_exists
 from ..plans.export_reports import daily_channel_sales
 from ..session import prepare
 from .changes import _run, replace_batch
