@@ -1,8 +1,10 @@
+import random
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tomeflow.operators import settlement
 from tomeflow.plans import ledger
 
 
@@ -105,3 +107,39 @@ def test_balances_and_events_match_brute_force(spark, odd):
     for r in ledger.transfer_outbox_events(spark, odd).collect():
         got_events.setdefault(r["aggregate_id"], []).append(r["event_type"])
     assert {k: sorted(v) for k, v in got_events.items()} == events
+
+
+@pytest.mark.parametrize("listed_rows", [0, 40])
+def test_debits_of_large_senders_match_a_sequential_run(spark, listed_rows):
+    draw = random.Random(7)
+    opening = {1: 1_000_000, 2: 12_345, 3: 0, 4: 7, 5: 2**40}
+    requests = [(i, draw.choice([1, 1, 1, 2, 3, 4, 5]), draw.choice([1, 5, 30, 700, 20_000, 400_000, 2**39])) for i in range(900)]
+    accounts = spark.createDataFrame([(a, "x", Decimal(b) / 100) for a, b in opening.items()], "account_id bigint, owner_name string, balance decimal(20,2)")
+    valid = spark.createDataFrame([(i, a, 9, Decimal(c) / 100) for i, a, c in requests], "transfer_id bigint, from_account_id bigint, to_account_id bigint, amount decimal(20,2)")
+    left, expected = dict(opening), {}
+    for i, sender, cents in requests:
+        expected[i] = left[sender] >= cents
+        left[sender] -= cents * expected[i]
+    found = settlement.guarded_debits(valid, accounts, listed_rows).collect()
+    assert len(found) == len(requests) and {r.transfer_id: r.debited for r in found} == expected
+
+
+@pytest.mark.parametrize("which", ["odd", "sf01"])
+def test_statements_add_up_to_the_closing_balances(spark, request, which):
+    folder = request.getfixturevalue(which)
+    accounts = {r.account_id: r for r in ledger.account_balances_after_settlement(spark, folder).collect()}
+    status = {r.transfer_id: r for r in ledger.settle_transfers(spark, folder).collect()}
+    expected = []
+    for r in status.values():
+        if r.status != "PENDING":
+            expected.append((r.from_account_id, 0, r.transfer_id, "DEBIT", -r.amount))
+            expected.append((r.to_account_id, 1, r.transfer_id, "CREDIT", r.amount) if r.status == "COMPLETED" else (r.from_account_id, 1, r.transfer_id, "REFUND", r.amount))
+    rows, account = [], None
+    for number, phase, transfer, movement, amount in sorted(expected):
+        if number != account:
+            account, position, balance = number, 0, accounts[number].opening_balance
+        position, balance = position + 1, balance + amount
+        rows.append((number, position, transfer, movement, amount, balance))
+        assert balance >= 0
+    assert sorted(map(tuple, ledger.account_statements(spark, folder).collect())) == rows
+    assert all(accounts[a].closing_balance == b for a, b in {r[0]: r[5] for r in rows}.items())

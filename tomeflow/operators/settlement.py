@@ -8,31 +8,32 @@ integer cents.
 Guarded debits are sequential per sender: transfers are tried in
 transfer-id order against the running balance and a refused transfer uses
 nothing, so a later, smaller one may still pass. A running sum alone gets
-this wrong. The work is split so that only what needs a fold gets one:
+this wrong. Three ways share the work:
 
 1. senders whose balance covers the sum of all their requests: every
    transfer is debited (one aggregate, no ordering needed);
-2. other senders: every transfer before the first one the running sum
-   cannot cover is debited (a per-sender running sum, computed with the
-   skew-safe keyed scan);
-3. the rest of those senders' transfers go through a fold that streams
-   over rows sorted by (sender, transfer id) inside each partition, with a
-   carried balance, so memory stays bounded by the Arrow batch size even
-   for a sender with a very large number of requests.
+2. other senders with few transfers: their list is folded in one expression;
+3. other senders with many: rounds of running sums, each of which may be
+   split over many tasks. With a balance from 2**k to below 2**(k+1), every
+   amount below 2**k passes until the balance falls below 2**k. A larger
+   amount passes only if it fits, and then the balance falls below 2**k as
+   well. One running sum finds that point, everything before it is decided,
+   and the next round starts behind it. So there are at most as many rounds
+   as the balance has binary digits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .windows import keyed_scan
 
+#: Transfers of a sender that are folded as one list.
+LISTED_ROWS = 500
+
 
-def to_cents(c) -> F.Column:
+def to_cents(c) -> Column:
     return (F.col(c) * 100).cast("long") if isinstance(c, str) else (c * 100).cast("long")
 
 
@@ -53,54 +54,55 @@ def validate_requests(requests: DataFrame, accounts: DataFrame) -> tuple[DataFra
     )
 
 
-def _fold_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Guarded debits over rows sorted by (sender, transfer id) within the partition.
-
-    The balance of the current sender is carried across Arrow batches.
+def _fold_debits(tail: DataFrame) -> DataFrame:
+    """Guarded debits of senders with few rows: (sender, left, transfer_id, cents)."""
+    listed = tail.groupBy("sender").agg(F.first("left").alias("left"), F.array_sort(F.collect_list(F.struct("transfer_id", "cents"))).alias("moves"))
+
+    def attempt(state: Column, move: Column) -> Column:
+        passes = state["left"] >= move["cents"]
+        return F.struct(F.when(passes, state["left"] - move["cents"]).otherwise(state["left"]).alias("left"),
+                        F.concat(state["passed"], F.array(passes)).alias("passed"))
+
+    start = F.struct(F.col("left"), F.array().cast("array<boolean>").alias("passed"))
+    passed = F.aggregate("moves", start, attempt, lambda state: state["passed"])
+    moves = listed.select(F.explode(F.arrays_zip("moves", passed.alias("passed"))).alias("m"))
+    return moves.select("m.moves.transfer_id", F.col("m.passed").alias("debited"))
+
+
+def _scan_debits(tail: DataFrame) -> DataFrame:
+    """Guarded debits of senders with any number of rows: (sender, left, transfer_id, cents)."""
+    decided = None
+    while not tail.isEmpty():
+        power = F.expr("shiftleft(1L, length(bin(`left`)) - 1)")
+        small = F.col("cents") < power
+        scanned = keyed_scan(tail.withColumn("small", F.when(small, F.col("cents")).otherwise(0)), "sender", ["transfer_id"], sums={"taken": "small"})
+        rest = F.col("left") - F.col("taken")
+        # A small amount is part of its own running sum, a large one isn't.
+        ends = F.when(small, rest < power).otherwise(F.col("cents") <= rest)
+        scanned = scanned.withColumns({"ends": ends, "after": F.when(small, rest).otherwise(rest - F.col("cents")), "passes": small}).checkpoint()
+        points = scanned.filter("ends").groupBy("sender").agg(F.min(F.struct("transfer_id", "after")).alias("point"))
+        placed = scanned.join(points, "sender", "left")
+        at = F.col("point.transfer_id")
+        done = placed.filter(at.isNull() | (F.col("transfer_id") <= at)).select("transfer_id", (F.col("passes") | F.coalesce(F.col("transfer_id") == at, F.lit(False))).alias("debited"))
+        decided = done if decided is None else decided.unionByName(done)
+        tail = placed.filter(F.col("transfer_id") > at).select("sender", F.col("point.after").alias("left"), "transfer_id", "cents").checkpoint()
+    return decided
+
+
+def guarded_debits(valid: DataFrame, accounts: DataFrame, listed_rows: int = LISTED_ROWS) -> DataFrame:
+    """``transfer_id`` and ``debited`` for every valid request (see the module notes).
+
+    Senders with up to ``listed_rows`` transfers are folded as a list.
     """
-    sender = None
-    balance = 0
-    for pdf in batches:
-        debited = []
-        for acct, start, amt in zip(pdf["from_account_id"], pdf["start_cents"], pdf["amount_cents"]):
-            if acct != sender:
-                sender, balance = acct, int(start)
-            if balance >= amt:
-                balance -= int(amt)
-                debited.append(True)
-            else:
-                debited.append(False)
-        yield pd.DataFrame({"transfer_id": pdf["transfer_id"], "debited": debited})
-
-
-def guarded_debits(valid: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``transfer_id`` and ``debited`` for every valid request (see the module notes)."""
-    bal = accounts.select(F.col("account_id").alias("from_account_id"), to_cents("balance").alias("open_cents"))
-    reqs = valid.select("transfer_id", "from_account_id", to_cents("amount").alias("amount_cents"))
-    totals = reqs.groupBy("from_account_id").agg(F.sum("amount_cents").alias("_total"))
-    with_bal = reqs.join(bal, "from_account_id").join(totals, "from_account_id")
-    covered = with_bal.filter(F.col("_total") <= F.col("open_cents")).select(
-        "transfer_id", F.lit(True).alias("debited")
-    )
-    short = with_bal.filter(F.col("_total") > F.col("open_cents"))
-    prefixed = keyed_scan(short, "from_account_id", ["transfer_id"], sums={"_run": "amount_cents"})
-    first_fail = prefixed.filter(F.col("_run") > F.col("open_cents")).groupBy("from_account_id").agg(
-        F.min("transfer_id").alias("_fail_at")
-    )
-    staged = prefixed.join(first_fail, "from_account_id")
-    prefix_ok = staged.filter(F.col("transfer_id") < F.col("_fail_at"))
-    spent = prefix_ok.groupBy("from_account_id").agg(F.sum("amount_cents").alias("_spent"))
-    prefix_rows = prefix_ok.select("transfer_id", F.lit(True).alias("debited"))
-    tail = staged.filter(F.col("transfer_id") >= F.col("_fail_at")).join(spent, "from_account_id", "left").select(
-        "transfer_id", "from_account_id", "amount_cents",
-        (F.col("open_cents") - F.coalesce(F.col("_spent"), F.lit(0))).alias("start_cents"),
-    )
-    folded = (
-        tail.repartition("from_account_id")
-        .sortWithinPartitions("from_account_id", "transfer_id")
-        .mapInPandas(_fold_partitions, "transfer_id bigint, debited boolean")
-    )
-    return covered.unionByName(prefix_rows).unionByName(folded)
+    balances = accounts.select(F.col("account_id").alias("sender"), to_cents("balance").alias("left"))
+    requests = valid.select("transfer_id", F.col("from_account_id").alias("sender"), to_cents("amount").alias("cents"))
+    totals = requests.groupBy("sender").agg(F.sum("cents").alias("total"), F.count(F.lit(1)).alias("n")).join(balances, "sender")
+    joined = requests.join(totals, "sender").checkpoint()
+    short = joined.filter("total > left").select("sender", "left", "transfer_id", "cents", "n")
+    covered = joined.filter("total <= left").select("transfer_id", F.lit(True).alias("debited"))
+    debits = covered.unionByName(_fold_debits(short.filter(F.col("n") <= listed_rows)))
+    scanned = _scan_debits(short.filter(F.col("n") > listed_rows).drop("n"))
+    return debits if scanned is None else debits.unionByName(scanned)
 
 
 def settle(valid: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -118,6 +120,25 @@ def settle(valid: DataFrame, accounts: DataFrame) -> DataFrame:
     return joined.select("transfer_id", "from_account_id", "to_account_id", "amount", status.alias("status"))
 
 
+def statements(settled: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every movement of every account in order, with the balance after it.
+
+    Debits come first, as they were made on opening balances, then credits and refunds. An
+    account may have any number of movements.
+    """
+    moved = settled.filter(F.col("status") != "PENDING")
+    completed = F.col("status") == "COMPLETED"
+    sides = F.array(
+        F.struct(F.lit(0).alias("phase"), F.col("from_account_id").alias("account_id"), F.lit("DEBIT").alias("movement"), (-F.col("amount")).alias("amount")),
+        F.struct(F.lit(1).alias("phase"), F.when(completed, F.col("to_account_id")).otherwise(F.col("from_account_id")).alias("account_id"),
+                 F.when(completed, F.lit("CREDIT")).otherwise(F.lit("REFUND")).alias("movement"), F.col("amount").alias("amount")))
+    movements = moved.select("transfer_id", F.explode(sides).alias("m")).select("transfer_id", "m.*")
+    scanned = keyed_scan(movements, "account_id", ["phase", "transfer_id"], sums={"moved": "amount"}, row_number="position")
+    opened = scanned.join(accounts.select("account_id", "balance"), "account_id")
+    return opened.select("account_id", F.col("position").cast("long").alias("position"), "transfer_id", "movement", F.col("amount").cast("decimal(12,2)").alias("amount"),
+                         (F.col("balance") + F.col("moved")).cast("decimal(38,2)").alias("balance_after"))
+
+
 def closing_balances(settled: DataFrame, accounts: DataFrame) -> DataFrame:
     """Opening balance minus completed amounts sent plus completed amounts received."""
     done = settled.filter(F.col("status") == "COMPLETED")

@@ -39,6 +39,12 @@ def account_balances_after_settlement(spark: SparkSession, folder: str) -> DataF
     return settlement.closing_balances(settled, accounts)
 
 
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement of every account after settlement: each debit, credit and refund with the balance after it."""
+    settled, _, accounts = settled_transfers(spark, folder)
+    return settlement.statements(settled, accounts)
+
+
 def transfer_outbox_events(spark: SparkSession, folder: str) -> DataFrame:
     """Outbox events emitted by settlement, one per state change."""
     return settlement.outbox_events(settle_transfers(spark, folder))
