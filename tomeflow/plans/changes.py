@@ -17,6 +17,7 @@ from ..functions.changes import lsn_key
 from ..operators import cdc
 from ..operators.relational import latest_per_key
 from ..session import scratch_path
+from ..sources.kept import KeptTables
 from ..sources.tables import path_exists, read_table
 
 ORDERS_TABLE = "shop.orders_source"
@@ -207,10 +208,18 @@ FROM p
 """
 
 
-def commit_cdc_offsets(spark: SparkSession, folder: str, consumer_name: str = DEFAULT_CONSUMER) -> DataFrame:
-    """Highest consumed position per slot after ingesting the log's order changes."""
+def commit_cdc_offsets(spark: SparkSession, folder: str, consumer_name: str = DEFAULT_CONSUMER, out: str | None = None) -> DataFrame:
+    """Take the log's new order changes into a kept bronze table and record how far each slot was read.
+
+    Bronze and offsets under ``out`` change in one step, so neither is ahead of the other.
+    """
+    change = KeptTables(spark, out or scratch_path(spark, "consumed-changes")).change()
     log = read_table(spark, folder, "change_log")
-    return commit_offsets(bronze_rows(cdc.classify_changes(log, ORDERS_TABLE)), consumer_name)
+    added = change.append("bronze_orders", new_bronze_rows(change.read("bronze_orders"), log))
+    stored = change.read("offsets")
+    if stored is None or not added.isEmpty():
+        change.replace("offsets", commit_offsets(added, consumer_name, stored))
+    return change.commit().read("offsets")
 
 
 COMMIT_CDC_OFFSETS_SQL = _ORDER_LINES_SQL + f"""
@@ -304,9 +313,11 @@ def merge_order_changes(silver: DataFrame | None, events: DataFrame) -> DataFram
     return best.select(*SILVER_ORDER_COLUMNS)
 
 
-def apply_order_changes_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Current state of every order from the change log, deletes as soft deletes."""
-    return merge_order_changes(None, order_change_events(order_change_lines(spark, folder)))
+def apply_order_changes_to_silver(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge the change log into the kept silver orders under ``out``; deletes are soft deletes."""
+    change = KeptTables(spark, out or scratch_path(spark, "silver-orders")).change()
+    change.replace("orders", merge_order_changes(change.read("orders"), order_change_events(order_change_lines(spark, folder))))
+    return change.commit().read("orders")
 
 
 APPLY_ORDER_CHANGES_TO_SILVER_SQL = _ORDER_LINES_SQL + f"""
@@ -421,9 +432,11 @@ def merge_customer_changes(silver: DataFrame | None, rows: DataFrame) -> DataFra
     return best.select(*SILVER_CUSTOMER_COLUMNS)
 
 
-def apply_customer_messages_to_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Current state of every customer seen on the bus, deletes as soft deletes."""
-    return merge_customer_changes(None, decode_customer_messages(spark, folder))
+def apply_customer_messages_to_silver(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge the messages into the kept silver customers under ``out``; deletes are soft deletes."""
+    change = KeptTables(spark, out or scratch_path(spark, "silver-customers")).change()
+    change.replace("customers", merge_customer_changes(change.read("customers"), decode_customer_messages(spark, folder)))
+    return change.commit().read("customers")
 
 
 APPLY_CUSTOMER_MESSAGES_TO_SILVER_SQL = _DECODE_SQL + """

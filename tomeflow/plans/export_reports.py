@@ -21,7 +21,7 @@ from ..operators.aggregates import sum_matrix
 from ..operators.relational import latest_per_key
 from ..session import scratch_path
 from ..sources.files import stage
-from ..session import scratch_path
+from ..sources.kept import KeptTables
 from ..sources.tables import read_table
 from . import inputs
 
@@ -483,17 +483,17 @@ def merge_export_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(both, ["order_id"], ["exported_at"])
 
 
-def upsert_exported_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Final orders table after merging every daily export batch in order.
+def upsert_exported_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge all landed exports into the kept orders table under ``out``.
 
-    Batches are the UTC days of ``exported_at``. Because a later batch only
-    replaces a row with a later export, merging all batches in order equals
-    one merge that keeps the latest export per id, which runs as a single
-    map-side-combined aggregation.
+    Because a later batch only replaces a row with a later export, merging many batches at
+    once gives the same table as one after the other.
     """
     raw = inputs.raw_exports(spark, folder)
-    empty = raw.select(*UPSERT_COLUMNS).limit(0)
-    return merge_export_batch(empty, raw)
+    change = KeptTables(spark, out or scratch_path(spark, "exported-orders")).change()
+    stored = change.read("orders")
+    change.replace("orders", merge_export_batch(raw.limit(0) if stored is None else stored, raw))
+    return change.commit().read("orders")
 
 
 UPSERT_EXPORTED_ORDERS_SQL = """

@@ -40,13 +40,14 @@ def clean_customer_attributes(df: DataFrame) -> DataFrame:
     )
 
 
-def initial_customer_dimension(shoppers: DataFrame) -> DataFrame:
-    """One open version per customer of the extract, valid from its creation."""
+def initial_customer_dimension(shoppers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """One open version per customer of the extract, valid from its creation, added to ``existing`` ones."""
     base = clean_customer_attributes(shoppers).select(
         "customer_id", *TRACKED, F.col("created_at").alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
     )
-    return assign_keys(base, "customer_key", ["customer_id"]).select(*DIM_CUSTOMER_COLUMNS)
+    keyed = assign_keys(base, "customer_key", ["customer_id"], existing=existing).select(*DIM_CUSTOMER_COLUMNS)
+    return keyed if existing is None else existing.select(*DIM_CUSTOMER_COLUMNS).unionByName(keyed)
 
 
 def customer_change_batches(updates: DataFrame) -> DataFrame:
@@ -231,10 +232,14 @@ FACT_COLUMNS = [
 
 
 def fact_candidates(spark: SparkSession, folder: str, dim_customer: DataFrame, dim_book: DataFrame) -> DataFrame:
-    """Distinct lines with order, placement time, status, customer and book keys; keys NULL when a
+    """All distinct lines of a folder joined to their dimensions (see ``join_fact_rows``)."""
+    return join_fact_rows(inputs.distinct_lines(spark, folder), inputs.clean_orders(spark, folder), dim_customer, dim_book)
+
+
+def join_fact_rows(lines: DataFrame, orders: DataFrame, dim_customer: DataFrame, dim_book: DataFrame) -> DataFrame:
+    """Lines with order, placement time, status, customer and book keys; keys NULL when a
     dimension row is missing."""
-    orders = inputs.clean_orders(spark, folder).select("order_id", "customer_id", "order_status", "placed_at")
-    lines = inputs.distinct_lines(spark, folder)
+    orders = orders.select("order_id", "customer_id", "order_status", "placed_at")
     cur = dim_customer.filter("is_current").select("customer_id", "customer_key")
     books = dim_book.select("book_id", "book_key")
     return (

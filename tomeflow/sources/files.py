@@ -55,6 +55,38 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
+def encode_text(c: Column) -> Column:
+    r"""Text without line breaks, from which ``decode_text`` restores every value.
+
+    A line feed becomes ``\n``, a carriage return ``\r``, a backslash two of them and null ``\N``.
+    """
+    single = F.replace(F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    return F.coalesce(single, F.lit("\\N"))
+
+
+def decode_text(c: Column) -> Column:
+    """The value that ``encode_text`` wrote; a missing one was empty text."""
+    # What two backslashes stand for is set aside first, so that the others only start line breaks.
+    parts = F.transform(F.split(c, r"\\\\"), lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.when(c.isNull(), "").when(c != "\\N", F.array_join(parts, "\\"))
+
+
+#: Quotes inside a value are doubled, and times keep their microseconds.
+EXACT_CSV = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """Headered CSV that loses nothing, one record per line, so that large files can be read in parts."""
+    texts = {name: encode_text(F.col(f"`{name}`")) for name, kind in df.dtypes if kind == "string"}
+    df.withColumns(texts).write.options(**EXACT_CSV).csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``write_exact_csv`` wrote, with its declared types."""
+    read = spark.read.schema(schema).options(**EXACT_CSV).csv(path)
+    return read.withColumns({name: decode_text(F.col(f"`{name}`")) for name, kind in read.dtypes if kind == "string"})
+
+
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Literal rows as a small lookup or seed table."""
     return spark.createDataFrame(list(rows), schema)
