@@ -16,21 +16,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ..operators.windows import keyed_scan
 from ..session import scratch_path
 from ..sources.files import stage
 from ..sources.tables import read_table
-from .word_hashing import Texts, runs
+from .secret_scan import encoding
+from .word_hashing import SPACES, runs
 
 SEQUENCE_LENGTH = 2048
 #: Token that ends every document.
 END = 1
-#: A task forgets the words it has encoded when they are more than these.
-HELD_WORDS = 200_000
+#: Bytes of texts whose words are encoded at once.
+BATCH_BYTES = 16 << 20
 
 
 def plan_packs(lengths: dict[int, int], size: int = SEQUENCE_LENGTH) -> list[tuple[tuple[int, ...], int]]:
@@ -88,56 +90,79 @@ def pack(pieces: DataFrame, length: str = "length", order: tuple[str, ...] = ("d
 
 
 def tokenizer_file(path: str | None = None) -> str:
-    """The tokenizer file at ``path``, by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The rank file at ``path``, by default ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def word_starts(texts: Texts) -> np.ndarray:
-    """Where a byte-level vocabulary surely starts a new token: at texts, and at white space behind another character.
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the vocabulary surely starts a new token: at texts, and at white space behind another character.
 
     Behind characters that may be white space beyond ASCII nothing is cut, as they would join it.
     """
-    data = texts.bytes
+    filled = ~SPACES[data]
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = texts.filled[:-1] & ~texts.filled[1:]
-    two, three = data[:-2] == 0xC2, np.isin(data[:-3], (0xE1, 0xE2, 0xE3))
-    starts[2:-1] &= ~two
-    starts[3:-1] &= ~three
-    starts[texts.offsets] = True
+    starts[1:-1] = filled[:-1] & ~filled[1:]
+    starts[2:-1] &= data[:-2] != 0xC2
+    starts[3:-1] &= ~np.isin(data[:-3], (0xE1, 0xE2, 0xE3))
+    starts[offsets] = True
     starts[-1] = False
     return np.flatnonzero(starts)
 
 
-def tokenize(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_LENGTH) -> DataFrame:
+def encode_words(words: pa.Array, tokens: tiktoken.Encoding, widths: np.ndarray) -> pa.Array:
+    """Ids of distinct words as little-endian 32-bit numbers; ``widths`` has the bytes of each token.
+
+    Words that start with white space and end otherwise are encoded as one text, since no token
+    reaches from one into the next. The bytes of the tokens tell the words apart again.
+    """
+    joined = pc.match_substring_regex(words, r"(?s)^[ \t-\r].*[!-~]$").to_numpy(zero_copy_only=False)
+    ids = np.array(tokens.encode_ordinary("".join(words.filter(pa.array(joined)).to_pylist())), np.uint32)
+    ends = np.cumsum(pc.binary_length(words).to_numpy()[joined])
+    cuts = np.append(0, np.searchsorted(np.cumsum(widths[ids]), ends, side="right")).astype(np.int64) * 4
+    together = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
+    alone = pa.array([np.array(tokens.encode_ordinary(word), np.uint32).tobytes() for word in words.filter(pa.array(~joined)).to_pylist()], pa.large_binary())
+    order = np.empty(len(words), np.int64)
+    order[np.append(np.flatnonzero(joined), np.flatnonzero(~joined))] = np.arange(len(words))
+    return pa.concat_arrays([together, alone]).take(pa.array(order))
+
+
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Record batches of about ``BATCH_BYTES``, so that frequent words are encoded once for many texts."""
+    held, size = [], 0
+    for batch in runs(batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def tokenize(docs: DataFrame, ranks: str, size: int = SEQUENCE_LENGTH) -> DataFrame:
     """Pieces of at most ``size`` tokens: doc_id, ``start`` in its document, ``length``, ``ids`` and ``doc_tokens``.
 
     ``ids`` are little-endian 32-bit numbers. Every document ends with the token ``END``, also
     null and empty ones, which have no other. Repeated rows give pieces each.
     """
-    with open(vocabulary, encoding="utf-8") as file:
-        definition = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    with open(ranks, "rb") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {}
-        for batch in runs(batches):
-            texts = Texts(batch.column("text"))
-            starts = word_starts(texts)
-            bounds = pa.py_buffer(np.append(starts, len(texts.bytes)).astype(np.int64))
-            words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, bounds, pa.py_buffer(texts.bytes)]).dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            if len(known) > HELD_WORDS:
-                known = {}
-            new = [word for word in distinct if word not in known]
-            known |= {word: np.array(found.ids, np.uint32).tobytes() for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-            ids = pa.array([known[word] for word in distinct], pa.large_binary()).take(words.indices)
-            # Bytes up to each text's end, and the end token behind them.
-            widths = np.frombuffer(ids.buffers()[1], np.int64)[: len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
-            data = ids.buffers()[2].to_pybytes() if len(ids) else b""
-            ends = widths[np.searchsorted(starts, texts.offsets)].tolist()
+        tokens = encoding(shared.value)
+        widths = np.array([len(tokens.decode_single_token_bytes(i)) for i in range(tokens.n_vocab)])
+        for batch in gathered(batches):
+            texts = batch.column("text").cast(pa.large_string()).fill_null("")
+            offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+            body = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+            offsets = offsets - offsets[0]
+            starts = word_starts(body, offsets)
+            words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(np.append(starts, len(body)).astype(np.int64)), pa.py_buffer(body)]).dictionary_encode()
+            ids = encode_words(words.dictionary, tokens, widths).take(words.indices)
+            # Bytes of ids up to the end of each text.
+            sums = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy(), dtype=np.int64))
+            ends = sums[np.searchsorted(starts, offsets)].tolist()
+            data = ids.buffers()[2].to_pybytes() if ends[-1] else b""
             rows = {"doc_id": [], "start": [], "length": [], "ids": [], "doc_tokens": []}
             for i, (first, last) in enumerate(zip(ends, ends[1:])):
                 whole = data[first:last] + END.to_bytes(4, "little")
