@@ -1,6 +1,9 @@
+import random
+from collections import Counter
+
 import pytest
 
-from tomeflow.operators.hierarchy import ancestor_chains, closure_pairs
+from tomeflow.operators.hierarchy import ancestor_chains, subtree_totals
 from tomeflow.plans import org
 
 from .oracle import assert_same
@@ -21,9 +24,9 @@ def test_matches_sql(spark, request, which, fn, sql):
     assert_same(fn(spark, folder), folder, sql)
 
 
-def _brute_ancestors(parent):
+def _brute_ancestors(parent, nodes=None):
     out = {}
-    for node in parent:
+    for node in nodes or parent:
         seen, cur = [], parent[node]
         while cur is not None and cur in parent and cur != node and cur not in seen:
             seen.append(cur)
@@ -44,5 +47,25 @@ def test_chains_match_brute_force_with_cycles_and_deep_chain(spark):
     assert got == _brute_ancestors(parent)
     ends = {r["id"]: r["chain_end"] for r in chains.collect()}
     assert ends[71] == "root" and ends[104] == "cycle" and ends[201] == "missing" and ends[1] == "root"
-    pairs = closure_pairs(chains).filter("ancestor = 100").collect()
-    assert sorted(r["id"] for r in pairs) == [101, 102, 103, 104]
+    totals = {r.id: r.people for r in subtree_totals(df, "id", "parent", []).collect()}
+    assert totals == Counter(a for chain in got.values() for a in chain) and totals[100] == 4
+
+
+def test_totals_of_deep_chains_and_cycles_match_brute_force(spark):
+    draw = random.Random(9)
+    # A chain of 10,000 levels, cycles of several lengths with trees below them, and a random forest.
+    parent = {i: i - 1 if i else None for i in range(10_000)}
+    cycles = [[20_000], [20_001, 20_002], list(range(20_010, 20_047))]
+    parent.update({m: c[(i + 1) % len(c)] for c in cycles for i, m in enumerate(c)})
+    parent.update({i: draw.choice([*range(20_010, 20_047), 20_000, 20_002, 77_777, None, *range(30_000, i)]) for i in range(30_000, 30_300)})
+    value = {i: draw.choice([None, 1, 5]) for i in parent}
+    rows = subtree_totals(spark.createDataFrame([(i, p, value[i]) for i, p in parent.items()], "id long, boss long, pay int"), "id", "boss", ["pay"]).collect()
+    people, pay, below = Counter({i: 9_999 - i for i in range(9_999)}), {}, None
+    for i in range(9_999, 0, -1):
+        below = below if value[i] is None else (below or 0) + value[i]
+        pay[i - 1] = below
+    for i in [i for i in parent if i >= 10_000]:
+        for a in _brute_ancestors(parent, [i])[i]:
+            people[a] += 1
+            pay[a] = pay.get(a) if value[i] is None else (pay.get(a) or 0) + value[i]
+    assert {r.id: (r.people, r.pay) for r in rows} == {a: (people[a], pay[a]) for a in people}

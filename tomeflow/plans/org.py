@@ -1,9 +1,7 @@
 """Org chart and mentorship reports.
 
-Employees point to their manager and authors to their mentor. Chains of
-ancestors come from :func:`tomeflow.operators.hierarchy.ancestor_chains`
-(pointer jumping, checkpointed per round); reports are then plain
-aggregates over the (ancestor, node) pairs.
+Employees point to their manager and authors to their mentor. Paths are made
+from the chains of ancestors, and team totals from sums that move up the tree.
 """
 
 from __future__ import annotations
@@ -11,30 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.hierarchy import ancestor_chains, closure_pairs, descendants
+from ..operators.hierarchy import ancestor_chains, descendants, subtree_totals
 from ..sources.tables import read_table
 
 #: Author whose mentees are listed when no root is given.
 DEFAULT_MENTOR_ROOT = 1
 
 
-def _employee_chains(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    employees = read_table(spark, folder, "employees")
-    chains = ancestor_chains(employees, "employee_id", "manager_id", carry=("full_name",))
-    return employees, chains
-
-
 def org_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee reachable from a root with its depth and ``root > ... > self`` name path.
 
     Chains ending at a missing manager or in a cycle are left out; a NULL
     name anywhere on the path makes the path NULL.
     """
-    employees, chains = _employee_chains(spark, folder)
-    return paths_from_chains(employees, chains)
-
-
-def paths_from_chains(employees: DataFrame, chains: DataFrame) -> DataFrame:
+    employees = read_table(spark, folder, "employees")
+    chains = ancestor_chains(employees, "employee_id", "manager_id", carry=("full_name",))
     rooted = chains.filter(F.col("chain_end") == "root")
     names = F.concat(F.reverse(F.transform("chain", lambda e: e["full_name"])), F.array(F.col("full_name")))
     path = F.when(F.exists(names, lambda n: n.isNull()), F.lit(None).cast("string")).otherwise(
@@ -59,30 +48,16 @@ SELECT employee_id, CAST(depth AS INTEGER) AS depth, CASE WHEN has_null THEN NUL
 def team_salary_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Reports (direct and indirect, each once) and their total salary per manager.
 
-    Members of a management cycle count each other once and never
-    themselves. The per-manager sums are partial aggregates, so a manager
-    above most of the company does not concentrate rows in one task.
+    Members of a management cycle count each other once and never themselves.
     """
-    employees, chains = _employee_chains(spark, folder)
-    return totals_from_chains(employees, chains)
-
-
-def totals_from_chains(employees: DataFrame, chains: DataFrame) -> DataFrame:
-    pairs = closure_pairs(chains).join(
-        employees.select(F.col("employee_id").alias("id"), "salary"), "id"
-    )
-    return pairs.groupBy(F.col("ancestor").alias("employee_id")).agg(
-        F.count(F.lit(1)).alias("team_size"),
-        F.sum("salary").cast("decimal(38,2)").alias("team_salary"),
-    )
+    totals = subtree_totals(read_table(spark, folder, "employees"), "employee_id", "manager_id", ["salary"])
+    return totals.select(F.col("id").alias("employee_id"), F.col("people").alias("team_size"), F.col("salary").alias("team_salary"))
 
 
 def org_report(spark: SparkSession, folder: str) -> DataFrame:
     """Org paths beside team salary totals; employees without reports get NULL."""
-    employees, chains = _employee_chains(spark, folder)
-    paths = paths_from_chains(employees, chains)
-    totals = totals_from_chains(employees, chains).select("employee_id", "team_salary")
-    return paths.join(totals, "employee_id", "left").select("employee_id", "depth", "path", "team_salary")
+    totals = team_salary_totals(spark, folder).select("employee_id", "team_salary")
+    return org_paths(spark, folder).join(totals, "employee_id", "left").select("employee_id", "depth", "path", "team_salary")
 
 
 ORG_REPORT_SQL = """
@@ -129,8 +104,7 @@ FROM (SELECT DISTINCT id, anc FROM up WHERE anc <> id) u JOIN employees e ON e.e
 def mentees_of_author(spark: SparkSession, folder: str, root: int = DEFAULT_MENTOR_ROOT) -> DataFrame:
     """Authors mentored directly or indirectly by ``root`` with their link distance."""
     authors = read_table(spark, folder, "authors")
-    chains = ancestor_chains(authors, "author_id", "mentor_id")
-    below = descendants(chains, root)
+    below = descendants(authors, "author_id", "mentor_id", root)
     return below.join(authors.select(F.col("author_id").alias("id"), "author_name"), "id").select(
         F.col("id").alias("author_id"), "author_name", "depth"
     )
