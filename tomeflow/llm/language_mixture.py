@@ -76,27 +76,30 @@ def learn(docs: DataFrame, rows_per_language: int = TRAINING_ROWS) -> tuple[list
     return languages, counts / counts.sum(1, keepdims=True)
 
 
-def mixture(chances: np.ndarray, steps: int = 12) -> tuple[np.ndarray, float]:
-    """Shares of the languages whose trigram probabilities are the rows of ``chances``, and the log-likelihood."""
+def mixture(chances: np.ndarray, counts: np.ndarray, steps: int = 12) -> tuple[np.ndarray, float]:
+    """Shares of the languages whose trigram probabilities are the rows of ``chances``, and the log-likelihood.
+
+    ``counts`` tells how often the text has each of these trigrams.
+    """
     shares = np.full(len(chances), 1 / len(chances))
-    n = chances.shape[1]
+    n = counts.sum()
     if len(chances) > 1:
         for _ in range(steps):
-            new = shares * (chances @ (1 / (shares @ chances))) / n
+            new = shares * (chances @ (counts / (shares @ chances))) / n
             done = np.abs(new - shares).max() < 1e-3
             shares = new
             if done:
                 break
-    return shares, float(np.log(shares @ chances).sum())
+    return shares, float(counts @ np.log(shares @ chances))
 
 
-def languages_of(chances: np.ndarray, penalty: float = PENALTY) -> tuple[np.ndarray, np.ndarray]:
+def languages_of(chances: np.ndarray, counts: np.ndarray, penalty: float = PENALTY) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``chances`` that a document mixes, largest share first, and their shares."""
-    order = np.argsort(-mixture(chances)[0], kind="stable")
-    cost = penalty * np.log(chances.shape[1] + 1)
-    chosen, (shares, best) = order[:1], mixture(chances[order[:1]])
+    order = np.argsort(-mixture(chances, counts)[0], kind="stable")
+    cost = penalty * np.log(counts.sum() + 1)
+    chosen, (shares, best) = order[:1], mixture(chances[order[:1]], counts)
     for k in range(2, len(order) + 1):
-        more, likelihood = mixture(chances[order[:k]])
+        more, likelihood = mixture(chances[order[:k]], counts)
         if likelihood < best + cost:
             break
         chosen, shares, best = order[:k], more, likelihood
@@ -123,7 +126,9 @@ def identify_languages(docs: DataFrame, languages: list[str], chances: np.ndarra
                 if not languages or not has_letter(text):
                     found.append((UNDETERMINED, 0.0, []))
                     continue
-                chosen, shares = languages_of(np.ascontiguousarray(model.value[trigrams(text)].T))
+                # No more columns than trigrams are told apart, however long the text is.
+                seen, counts = np.unique(trigrams(text), return_counts=True)
+                chosen, shares = languages_of(np.ascontiguousarray(model.value[seen].T), counts.astype(np.float32))
                 found.append((languages[chosen[0]], min(1.0, float(shares[0])), [languages[i] for i in chosen]))
             labels, scores, sets = zip(*found)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(labels, pa.string()), pa.array(scores, pa.float64()), pa.array(sets, pa.list_(pa.string()))],

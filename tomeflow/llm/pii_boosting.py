@@ -179,7 +179,7 @@ def find_personal_data(docs: DataFrame, judge: dict) -> DataFrame:
     """Add ``base_spans`` and ``spans`` to ``docs``: arrays of ``struct(kind, start, end)``.
 
     ``base_spans`` are the exact forms, by kind, then start; ``spans`` also has accepted
-    candidates that no exact form covers. Places are code points of the whole text, ends
+    candidates that no exact form covers, each with the other candidates that it overlaps. Places are code points of the whole text, ends
     exclusive. A null text has no spans; repeated rows are scanned each.
     """
     found = _spotted(docs.drop("base_spans", "spans"))
@@ -192,6 +192,12 @@ def find_personal_data(docs: DataFrame, judge: dict) -> DataFrame:
         more = F.filter(more, accepted)
     else:
         more = F.filter(more, lambda c: F.lit(False))
+    def whole(c: Column) -> Column:
+        """A candidate with all that it overlaps, so that no part of a longer number stays readable."""
+        near = F.filter("_more", lambda o: ~_overlaps(o, F.col("_base")) & (c["start"] < o["end"]) & (o["start"] < c["end"]))
+        return F.struct(c["kind"].alias("kind"), F.array_min(F.transform(near, lambda o: o["start"])).alias("start"), F.array_max(F.transform(near, lambda o: o["end"])).alias("end"))
+
+    more = F.array_distinct(F.transform(more, whole))
     return found.select(*[found[c] for c in docs.columns if c not in ("base_spans", "spans")],
                         F.transform("_base", plain).alias("base_spans"), F.concat(F.transform("_base", plain), F.transform(more, plain)).alias("spans"))
 

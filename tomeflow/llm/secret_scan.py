@@ -70,13 +70,27 @@ def random_strings(text: str, tokens: tiktoken.Encoding, most_chars_per_token: f
 
     found = []
     for run in CANDIDATE.finditer(text):
+        covered = bytearray(len(run[0]))
         # Ordinary words of a path or name can hide a random part, so smaller and smaller parts are tried.
         for parts in PARTS:
-            spans = [("random", m.start(), m.end()) for m in parts.finditer(text, run.start(), run.end()) if suspicious(m[0])]
-            found += [x for x in spans if all(x[2] <= s or e <= x[1] for _, s, e in found)]
+            for m in parts.finditer(text, run.start(), run.end()):
+                here = slice(m.start() - run.start(), m.end() - run.start())
+                if not any(covered[here]) and suspicious(m[0]):
+                    found.append(("random", m.start(), m.end()))
+                    covered[here] = b"\1" * len(m[0])
     return sorted(found, key=lambda x: x[1])
 
 
+def beside(spans: list[tuple[str, int, int]], others: list[tuple[str, int, int]], size: int) -> list[tuple[str, int, int]]:
+    """The ``spans`` of a text of ``size`` characters that overlap none of the ``others``."""
+    if not spans or not others:
+        return spans
+    covered = bytearray(size)
+    for _, start, end in others:
+        covered[start:end] = b"\1" * (end - start)
+    return [x for x in spans if not any(covered[x[1] : x[2]])]
+
+
 def _joined(spans: list[tuple[str, int, int]]) -> str:
     order = {kind: i for i, kind in enumerate(KINDS)}
     return ",".join(f"{k}:{s}:{e}" for k, s, e in sorted(spans, key=lambda x: (x[1], order.get(x[0], len(order)), x[2])))
@@ -102,7 +116,7 @@ def find_secrets(docs: DataFrame, vocabulary: str | None = None, most_chars_per_
             found = []
             for text in batch.column("text").to_pylist():
                 base = patterned(text or "")
-                more = [x for x in random_strings(text or "", tokens, most_chars_per_token) if all(x[2] <= s or e <= x[1] for _, s, e in base)]
+                more = beside(random_strings(text or "", tokens, most_chars_per_token), base, len(text or ""))
                 found.append((base, more))
             counts = [pa.array([sum(k == kind for k, _, _ in base) for base, _ in found], pa.int64()) for kind in KINDS]
             yield pa.RecordBatch.from_arrays([

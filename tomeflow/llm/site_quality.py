@@ -44,7 +44,7 @@ def fit_logistic(features: np.ndarray, good: np.ndarray, ridge: float = 1.0, ste
     width = features.shape[1]
     share = (good.sum() + 1) / (len(good) + 2)
     weights = np.append(np.zeros(width), np.log(share / (1 - share)))
-    if good.min(initial=1) == good.max(initial=0):
+    if len(np.unique(good)) < 2:
         return weights
     centre, scale = features.mean(0), np.maximum(features.std(0), 1e-6)
     x = np.c_[(features - centre) / scale, np.ones(len(features))]

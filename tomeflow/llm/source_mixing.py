@@ -21,6 +21,10 @@ from ..sources.files import stage
 from ..sources.tables import read_table
 
 
+#: Largest rate that one draw is made for.
+PART_RATE = 50
+
+
 def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 0.7, epochs: float = 1.0) -> DataFrame:
     """Mean number of repetitions (``rate``) per source, a null source being one of its own.
 
@@ -57,6 +61,14 @@ def poisson_steps(rate: Column) -> Column:
     return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, grow, lambda s: s["steps"])).otherwise(F.array(F.lit(1.0)))
 
 
+def _copies(parts: Column, steps: Column, seed: int) -> Column:
+    """How often a row is repeated: a sum of one hashed Poisson draw for each part of its rate."""
+    def draw(part: Column) -> Column:
+        return (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed) + (part - 1) * 1_000_003), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+
+    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda copies, part: copies + F.size(F.filter(steps, lambda step: step <= draw(part))))
+
+
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17, copy_column: str | None = "copy") -> DataFrame:
     """Repeat the rows of ``docs`` by the ``rates`` (source, rate) of their sources, in random order.
 
@@ -64,9 +76,10 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17, copy_column:
     other columns of ``docs`` stay. Rows that repeat a doc_id draw the
     same count; a null id draws like any other value. Sources without a rate disappear.
     """
-    steps = stage(rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")), scratch_path(docs.sparkSession, "repetition-steps"))
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("_steps", lambda step: step <= draw))
+    # A sum of Poisson draws is a Poisson draw, so large rates are dealt in parts.
+    parts = F.greatest(F.ceil(F.col("rate") / PART_RATE), F.lit(1)).cast("int")
+    steps = stage(rates.select(F.col("source").alias("_source"), parts.alias("_parts"), poisson_steps(F.col("rate") / parts).alias("_steps")), scratch_path(docs.sparkSession, "repetition-steps"))
+    copies = _copies(F.col("_parts"), F.col("_steps"), seed)
     repeated = (docs.join(steps, docs["source"].eqNullSafe(steps["_source"]))
                 .withColumn("_copies", copies).filter("_copies > 0")
                 .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))

@@ -46,6 +46,14 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a URI. Without a scheme it lies in Spark's default file system, which need not be the local one."""
+    if ":/" in folder:
+        return folder
+    marker = stage(spark.range(1), f"{folder.rstrip('/')}/place")
+    return marker.inputFiles()[0].rsplit("/place/", 1)[0]
+
+
 def _fields(pairs: dict[str, str]) -> bytes:
     """Header lines; line breaks inside a value would end it, so they become spaces."""
     return "".join(f"{k}: {' '.join(v.splitlines())}\r\n" for k, v in pairs.items()).encode()
@@ -70,6 +78,7 @@ def write_archives(records: DataFrame, folder: str, level: int = 3) -> DataFrame
     Returns the manifest (path, bytes, records), already stored. Null payloads are
     written as empty ones; a null ``url`` leaves its header out. Rows are not reordered.
     """
+    folder = qualified(records.sparkSession, folder)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
