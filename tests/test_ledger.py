@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tomeflow.operators import settlement
 from tomeflow.plans import ledger
+from tomeflow.sources.kept import KeptTables
 
 
 def _brute(requests, accounts):
@@ -69,12 +70,12 @@ def test_refused_debit_lets_later_smaller_one_pass(spark):
 
 def test_outbox_publishes_once(spark, odd, tmp_path):
     events = ledger.transfer_outbox_events(spark, odd)
-    first = ledger.publish_events(spark, events, str(tmp_path / "state"), str(tmp_path / "sink"), "2025-01-01 00:00:00")
+    first = ledger.publish_events(spark, events, str(tmp_path), "2025-01-01 00:00:00")
     n = first.count()
     assert n == events.count() > 0
-    second = ledger.publish_events(spark, events, str(tmp_path / "state"), str(tmp_path / "sink"), "2025-01-02 00:00:00")
+    second = ledger.publish_events(spark, events, str(tmp_path), "2025-01-02 00:00:00")
     assert second.count() == 0
-    assert spark.read.parquet(str(tmp_path / "sink")).count() == n
+    assert KeptTables(spark, str(tmp_path)).read("events").count() == n
 
 
 def test_rejected_requests_have_reasons(spark, odd):

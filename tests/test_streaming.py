@@ -93,6 +93,18 @@ def test_order_stream_stopped_after_bronze(spark, odd, tmp_path, monkeypatch):
     assert _rows(got) == _rows(changes.apply_order_changes_to_silver(spark, odd))
 
 
+def test_replayed_messages_are_logged_once(spark, odd, tmp_path, monkeypatch):
+    files = _land(spark, spark.read.parquet(f"{odd}/cdc_messages.parquet"), "received_at", str(tmp_path))
+    watched, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _deliver(spark, files, watched)
+    _fail_once(monkeypatch, stream_changes.ch, "customer_change_rows")
+    with pytest.raises(Exception, match="stopped for the test"):
+        stream_changes.stream_customer_messages(spark, watched, state)
+    stream_changes.stream_customer_messages(spark, watched, state)
+    logged = spark.read.parquet(f"{state}/errors").drop("batch_id")
+    assert logged.count() == changes.unreadable_customer_messages(spark, odd).count() > 0
+
+
 def test_export_stream_stopped_after_state(spark, odd, tmp_path, monkeypatch):
     files = _land(spark, spark.read.parquet(f"{odd}/order_exports.parquet"), "exported_at", str(tmp_path))
     watched, state = str(tmp_path / "landing"), str(tmp_path / "state")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import settlement
 from ..session import scratch_path
-from ..sources.tables import path_exists, read_table
+from ..sources.kept import KeptTables
+from ..sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -50,24 +51,21 @@ def transfer_outbox_events(spark: SparkSession, folder: str) -> DataFrame:
     return settlement.outbox_events(settle_transfers(spark, folder))
 
 
-def publish_events(spark: SparkSession, events: DataFrame, state_path: str, sink_path: str, as_of) -> DataFrame:
-    """Write NEW events not yet published to ``sink_path`` and record them as PUBLISHED.
+def publish_events(spark: SparkSession, events: DataFrame, out: str, as_of) -> DataFrame:
+    """Write the NEW events that were not published before to the sink under ``out`` and return them.
 
-    ``state_path`` holds the keys of published events; a second run with the
-    same events publishes nothing. The sink is written before the state, so
-    a failed run republishes rather than loses events (consumers dedupe on
-    the key).
+    The sink is a kept table that also tells what was published. So an event is written and
+    marked in one step, and a run that stops before it leaves nothing to publish twice.
     """
     keys = ["aggregate_id", "event_type"]
+    sink = KeptTables(spark, out).change()
     fresh = events.filter(F.col("status") == "NEW")
-    if path_exists(spark, state_path):
-        fresh = fresh.join(spark.read.parquet(state_path).select(*keys), keys, "left_anti")
-    published = fresh.select(
-        *keys, "payload", F.lit("PUBLISHED").alias("status"), F.lit(as_of).cast("timestamp").alias("published_at")
-    ).checkpoint(eager=True)
-    published.write.mode("append").parquet(sink_path)
-    published.select(*keys, "published_at").write.mode("append").parquet(state_path)
-    return published.select(*keys, "status", "published_at")
+    published = sink.read("events")
+    if published is not None:
+        fresh = fresh.join(published.select(*keys), keys, "left_anti")
+    written = sink.append("events", fresh.select(*keys, "payload", F.lit("PUBLISHED").alias("status"), F.lit(as_of).cast("timestamp").alias("published_at")))
+    sink.commit()
+    return written.select(*keys, "status", "published_at")
 
 
 def publish_outbox(spark: SparkSession, folder: str, as_of=None, out: str | None = None) -> DataFrame:
@@ -75,8 +73,7 @@ def publish_outbox(spark: SparkSession, folder: str, as_of=None, out: str | None
 
     ``as_of`` defaults to the latest request time, so reruns agree.
     """
-    out = out or scratch_path(spark, "outbox")
     events = transfer_outbox_events(spark, folder)
     if as_of is None:
         as_of = read_table(spark, folder, "transfer_requests").agg(F.max("requested_at")).first()[0]
-    return publish_events(spark, events, f"{out}/published", f"{out}/sink", as_of)
+    return publish_events(spark, events, out or scratch_path(spark, "outbox"), as_of)

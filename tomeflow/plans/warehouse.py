@@ -97,16 +97,16 @@ def detect_customer_changes(spark: SparkSession, folder: str, extracted_at=None)
     """Old and new values of tracked attributes that one batch changes.
 
     Current values are the customer extract overlaid with all earlier
-    batches (latest row per customer); the batch row per customer is its
-    latest by ``updated_at`` then ``update_id``. The default batch is the
+    batches (the latest batch of each customer). The row that counts in any
+    batch is the customer's latest by ``updated_at`` then ``update_id``. The default batch is the
     newest. New customers are not listed.
     """
     updates = clean_customer_attributes(read_table(spark, folder, "shopper_updates"))
     batch_at = (F.lit(extracted_at).cast("timestamp") if extracted_at is not None
                 else updates.agg(F.max("extracted_at")).scalar())
     earlier = latest_per_key(
-        updates.filter(F.col("extracted_at") < batch_at).select("customer_id", "extracted_at", "update_id", *TRACKED),
-        ["customer_id"], ["extracted_at", "update_id"],
+        updates.filter(F.col("extracted_at") < batch_at).select("customer_id", "extracted_at", "updated_at", "update_id", *TRACKED),
+        ["customer_id"], ["extracted_at", "updated_at", "update_id"],
     ).select("customer_id", *TRACKED)
     shoppers = clean_customer_attributes(read_table(spark, folder, "shoppers")).select("customer_id", *TRACKED)
     current = shoppers.join(earlier.select("customer_id"), "customer_id", "left_anti").unionByName(earlier)
@@ -136,7 +136,7 @@ DETECT_CUSTOMER_CHANGES_SQL = f"""
 WITH u AS (SELECT customer_id, update_id, extracted_at, updated_at, {_clean_sql()} FROM shopper_updates),
 b AS (SELECT max(extracted_at) AS batch_at FROM u),
 e AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC, update_id DESC) rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC, updated_at DESC NULLS LAST, update_id DESC) rn
                  FROM u WHERE extracted_at < (SELECT batch_at FROM b)) WHERE rn = 1
 ),
 cur AS (
