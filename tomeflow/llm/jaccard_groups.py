@@ -44,7 +44,7 @@ ALIKE_PERCENT = 50
 #: Sets of a group that are compared with others in one step.
 BLOCK_SETS = 256
 #: Tokens that a task handles at once.
-RANGE_TOKENS = 2_000_000
+RANGE_TOKENS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
