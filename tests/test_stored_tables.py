@@ -69,6 +69,14 @@ def test_gold_runs_equal_one_load(spark, request, which, tmp_path):
     assert [rows(again.read(n)) for n in ("dim_customer", "fact_order_line", "dim_book", "rejected_changes")] == before
 
 
+def test_whole_load_counts_its_tables(spark, odd, tmp_path):
+    held = {r.table_name: r.rows_held for r in gold_loads.silver_to_gold_load(spark, odd, str(tmp_path)).collect()}
+    lines = spark.read.parquet(f"{odd}/order_lines.parquet").select("order_item_id").distinct().count()
+    assert held["fact_order_line"] == warehouse.load_fact_order_line(spark, odd).count() == lines - held["dropped_lines"] > 0
+    assert held["dim_date"] == warehouse.dim_date(spark, odd).count() and held["dim_book"] == warehouse.load_dim_book(spark, odd).count()
+    assert held["rejected_changes"] == warehouse.rejected_customer_changes(spark, odd).count()
+
+
 @pytest.mark.parametrize("which", ["odd", "sf001"])
 def test_shop_rows_are_loaded_or_rejected_with_a_reason(spark, request, which):
     folder = request.getfixturevalue(which)

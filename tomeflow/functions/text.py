@@ -27,22 +27,8 @@ def upper_code(c: str | Column) -> Column:
     return normalize_text(c, "upper")
 
 
-def concat_text(*cols: str | Column) -> Column:
-    """Concatenation where any NULL input gives NULL (unlike ``concat_ws``)."""
-    return F.concat(*[_col(c) for c in cols])
 
 
-def text_length(c: str | Column) -> Column:
-    return F.length(_col(c))
-
-
-def content_hash(c: str | Column) -> Column:
-    """Lower-case hex MD5 of a payload."""
-    return F.md5(_col(c))
-
-
-def first_non_null(*cols: str | Column) -> Column:
-    return F.coalesce(*[_col(c) for c in cols])
 
 
 def case_insensitive_key(c: str | Column) -> Column:

@@ -72,12 +72,3 @@ def correlation(df: DataFrame, x: str, y: str) -> DataFrame:
         F.stddev_pop(b).alias("_sb"),
     ).select("n", F.when((F.col("_sa") > 0) & (F.col("_sb") > 0),
                          F.col("_c") / (F.col("_sa") * F.col("_sb"))).alias("correlation"))
-
-
-def one_hot(df: DataFrame, col: str, name: str = "vector") -> DataFrame:
-    """0/1 vector over the sorted distinct non-NULL values of ``col``."""
-    cats = df.agg(F.sort_array(F.collect_set(col))).scalar()
-    with_cats = df.withColumn("_cats", cats)
-    return with_cats.withColumn(
-        name, F.transform("_cats", lambda c: F.when(c == F.col(col), 1).otherwise(0))
-    ).drop("_cats")

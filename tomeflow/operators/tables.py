@@ -63,10 +63,6 @@ def add_column(df: DataFrame, name: str, dtype: str, backfill: Column | None = N
     return df.withColumn(name, value.cast(dtype))
 
 
-def align_schema(df: DataFrame, template: DataFrame) -> DataFrame:
-    """Rows of an older snapshot under a newer schema: added columns are NULL."""
-    return template.limit(0).unionByName(df, allowMissingColumns=True)
-
 
 def delete_with_children(parent: DataFrame, child: DataFrame, predicate: Column, parent_key: str,
                          child_fk: str, mode: str = "cascade") -> tuple[DataFrame, DataFrame]:

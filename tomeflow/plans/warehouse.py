@@ -418,42 +418,6 @@ WHERE o.customer_id IS NULL OR o.customer_id NOT IN (SELECT customer_id FROM g)
 """
 
 
-# ---------------------------------------------------------------- full load
-
-def silver_to_gold_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The scheduled load from silver to the gold star, with a summary of what it wrote.
-
-    Writes the date, book and customer dimensions, the order-line fact, the
-    dropped-fact report and the revenue-by-genre report under ``out`` and
-    returns one row per table with its row count.
-    """
-    from ..operators.calendar import build_dim_date
-    from .order_reports import revenue_by_genre
-
-    out = out or scratch_path(spark, "gold")
-    dim_customer, rejected = build_customer_dimension(spark, folder)
-    dim_customer = dim_customer.checkpoint(eager=True)
-    dim_book = load_dim_book(spark, folder).checkpoint(eager=True)
-    span = read_table(spark, folder, "book_orders").agg(F.min("placed_at").alias("lo"), F.max("placed_at").alias("hi"))
-    dim_date = build_dim_date(span)
-    loadable, dropped = split_fact_rows(fact_candidates(spark, folder, dim_customer, dim_book))
-    fact = load_fact(None, loadable)
-    tables = {
-        "dim_date": dim_date,
-        "dim_book": dim_book,
-        "dim_customer": dim_customer,
-        "customer_changes_rejected": rejected,
-        "fact_order_line": fact,
-        "fact_dropped": dropped.select("order_item_id", "drop_reason"),
-        "report_revenue_by_genre": revenue_by_genre(spark, folder),
-    }
-    counts = []
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}")
-        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
-    return spark.createDataFrame(counts, "table_name string, rows_written bigint")
-
-
 def _category_month_sql() -> str:
     from .order_reports import CATEGORY_MONTH_REVENUE_SQL
 
