@@ -103,3 +103,46 @@ def test_genres_without_a_name_make_one_row(spark):
     sold = spark.createDataFrame([(1, 2, Decimal("3.50"))], "book_id long, quantity int, line_total decimal(12,2)")
     found = {r.genre: (r.avg_rating, r.review_count, r.revenue) for r in review_summary(reviews, sold, books, "genre").collect()}
     assert found == {None: (5.0, 1, Decimal("3.50")), "a": (4.0, 1, Decimal("0.00"))}
+
+
+def test_lost_changes_equal_a_replay(spark, odd, log_lines):
+    fields = ("customer_id", "order_status", "amount", "created_at", "updated_at")
+    orders = defaultdict(list)
+    for r in log_lines:
+        order = r.old_order_id if r.operation == "DELETE" else r.new_order_id
+        if order is not None:
+            orders[order].append(r)
+    expected = {}
+    for order, seen in orders.items():
+        seen.sort(key=lambda r: (r.lsn_key, r.data))
+        lost, before = [], None
+        for r in seen:
+            if before is None or before.operation == "DELETE":
+                bad = r.operation != "INSERT"
+            elif r.operation == "INSERT":
+                bad = True
+            else:
+                bad = r.old_order_id is not None and any(r[f"old_{f}"] != before[f"new_{f}"] for f in fields)
+            lost += [r.lsn] if bad else []
+            before = r
+        expected[order] = (len(seen), len(lost), lost[0] if lost else None)
+    found = {r.order_id: tuple(r)[1:] for r in order_history.find_lost_changes(spark, odd).collect()}
+    assert found == expected
+
+
+def test_merged_records_take_the_latest_values(spark, odd, tmp_path):
+    persons = {r.customer_id: r for r in connections.resolve_customer_identities(spark, odd).collect()}
+    case = {"full_name": str, "email": str.lower, "country": str.upper, "city": str, "segment": str.upper}
+    best = defaultdict(dict)
+    shoppers, updates = (spark.read.parquet(f"{odd}/{t}.parquet").collect() for t in ("shoppers", "shopper_updates"))
+    for rank, rows in enumerate((shoppers, updates)):
+        for r in rows:
+            for column, change in case.items():
+                value = change((r[column] or "").strip(" "))
+                if value and not (rank and r.is_deleted):
+                    age = ((r.updated_at or r.extracted_at) if rank else r.updated_at, rank, r.update_id if rank else r.customer_id)
+                    held = best[persons[r.customer_id].person_id]
+                    held[column] = max(held.get(column, (age, value)), (age, value))
+    orders = Counter(persons[r.customer_id].person_id for r in spark.read.parquet(f"{odd}/book_orders.parquet").collect() if r.customer_id in persons)
+    expected = {(p.person_id, *[best[p.person_id].get(c, (None, None))[1] for c in case], p.customers, orders[p.person_id]) for p in persons.values()}
+    assert {tuple(r) for r in connections.merge_customer_records(spark, odd, str(tmp_path)).collect()} == expected

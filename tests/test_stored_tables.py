@@ -69,6 +69,27 @@ def test_gold_runs_equal_one_load(spark, request, which, tmp_path):
     assert [rows(again.read(n)) for n in ("dim_customer", "fact_order_line", "dim_book", "rejected_changes")] == before
 
 
+def test_order_changes_reach_the_fact(spark, odd, tmp_path):
+    gold = str(tmp_path)
+    gold_loads.load_gold(spark, odd, gold, 1)
+    loaded = {r.order_item_id: r for r in KeptTables(spark, gold).read("fact_order_line").collect()}
+    states = {r.order_id: r for r in changes.apply_order_changes_to_silver(spark, odd).collect()}
+    expected = {}
+    for line, r in loaded.items():
+        state = states.get(r.order_id)
+        if state is None or not state.is_deleted:
+            status = state.order_status.strip(" ").upper() if state and state.order_status else r.order_status
+            expected[line] = (r.order_id, status, r.line_total, r.placed_at, state and state.source_lsn)
+    found = gold_loads.refresh_gold_orders(spark, odd, gold)
+    assert {r.order_item_id: tuple(r)[1:] for r in found.collect()} == expected and len(expected) <= len(loaded)
+    kept = KeptTables(spark, gold)
+    assert {r.order_item_id: r.order_line_key for r in kept.read("fact_order_line").collect()} == {line: loaded[line].order_line_key for line in expected}
+    gold_loads.refresh_gold_orders(spark, odd, gold)
+    assert KeptTables(spark, gold).version == kept.version
+    # Later loads don't bring the lines of deleted orders back.
+    assert gold_loads.load_gold(spark, odd, gold, 2).read("fact_order_line").count() == len(expected)
+
+
 def test_whole_load_counts_its_tables(spark, odd, tmp_path):
     held = {r.table_name: r.rows_held for r in gold_loads.silver_to_gold_load(spark, odd, str(tmp_path)).collect()}
     lines = spark.read.parquet(f"{odd}/order_lines.parquet").select("order_item_id").distinct().count()

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import case_insensitive_key
+from ..functions.text import case_insensitive_key, normalize_text
 from ..operators.graph import connected_components
+from ..session import scratch_path
+from ..sources.kept import KeptTables
 from ..sources.tables import read_table
 from . import inputs
 
@@ -30,6 +32,32 @@ def resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
     return customers.join(sizes, "person_id", "left").select("customer_id", "person_id", F.coalesce("customers", F.lit(1)).cast("long").alias("customers"))
 
 
+MERGED = {"full_name": None, "email": "lower", "country": "upper", "city": None, "segment": "upper"}
+
+
+def merge_customer_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One best record for each person, kept under ``out`` beside all orders with the person they belong to.
+
+    Every column takes its own latest value among all records of the person's customers; change
+    batches win over the extract at equal times. Deleted records give no values.
+    """
+    change = KeptTables(spark, out or scratch_path(spark, "merged-customers")).change()
+    persons = resolve_customer_identities(spark, folder).checkpoint()
+    orders = change.replace("orders", read_table(spark, folder, "book_orders").join(persons.select("customer_id", "person_id"), "customer_id", "left"))
+
+    cleaned = [normalize_text(c, case, blank_as_null=True).alias(c) for c, case in MERGED.items()]
+    extract = read_table(spark, folder, "shoppers").select("customer_id", F.struct(F.col("updated_at").alias("at"), F.lit(0).alias("rank"), F.col("customer_id").alias("row")).alias("age"), *cleaned)
+    updates = read_table(spark, folder, "shopper_updates").select(
+        "customer_id", F.struct(F.coalesce("updated_at", "extracted_at").alias("at"), F.lit(1).alias("rank"), F.col("update_id").alias("row")).alias("age"),
+        *[F.when(~F.coalesce("is_deleted", F.lit(False)), value).alias(c) for c, value in zip(MERGED, cleaned)])
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("age", c)))[c].alias(c) for c in MERGED]
+    best = extract.unionByName(updates).join(persons, "customer_id").groupBy("person_id").agg(*latest, F.first("customers").alias("customers"))
+    counts = orders.filter("person_id is not null").groupBy("person_id").agg(F.count(F.lit(1)).alias("orders"))
+    merged = best.join(counts, "person_id", "left").select("person_id", *MERGED, "customers", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"))
+    change.replace("customers", merged)
+    return change.commit().read("customers")
+
+
 def pair_books(held: DataFrame, block: int = BLOCK_BOOKS) -> DataFrame:
     """``book_a``, ``book_b`` and ``orders_together`` from distinct rows (order_id, book_id).
 

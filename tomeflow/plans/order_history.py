@@ -54,3 +54,29 @@ def channel_conversion(spark: SparkSession, folder: str) -> DataFrame:
     paid = {f"paid_{n}d": F.count_if(F.col("paid") <= F.col("start") + F.expr(f"INTERVAL {n * 24} HOURS")) for n in CONVERSION_DAYS}
     counted = placed.groupBy("channel").agg(F.count(F.lit(1)).alias("new_orders"), *[count.alias(name) for name, count in paid.items()])
     return counted.select("*", *[exact_percent(f"paid_{n}d", "new_orders").cast("decimal(5,2)").alias(f"pct_{n}d") for n in CONVERSION_DAYS])
+
+
+COMPARED = ("customer_id", "order_status", "amount", "created_at", "updated_at")
+
+
+def find_lost_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes, revealed losses and the first loss of every order in the log.
+
+    A change reveals a loss if it can't follow the one before it, or if its old row isn't what
+    that one left. An order has few changes.
+    """
+    typed = typed_order_changes(order_change_lines(spark, folder))
+    deletes = F.col("operation") == "DELETE"
+    changes = typed.withColumn("order_id", F.when(deletes, F.col("old_order_id")).otherwise(F.col("new_order_id"))).filter("order_id is not null")
+    in_order = Window.partitionBy("order_id").orderBy("lsn_key", "data")
+    left = F.struct("operation", *[F.col(f"new_{c}").alias(c) for c in COMPARED])
+    followed = changes.withColumn("before", F.lag(left).over(in_order))
+    before = F.col("before.operation")
+    old, new = F.struct(*[F.col(f"old_{c}").alias(c) for c in COMPARED]), F.struct(*[F.col(f"before.{c}").alias(c) for c in COMPARED])
+    lost = (F.when(before.isNull(), F.col("operation") != "INSERT")
+            .when(F.col("operation") == "INSERT", before != "DELETE")
+            .when(before == "DELETE", True)
+            .otherwise(F.col("old_order_id").isNotNull() & ~old.eqNullSafe(new)))
+    return followed.withColumn("lost", lost).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("changes"), F.count_if("lost").alias("losses"), F.min(F.when(F.col("lost"), F.struct("lsn_key", "lsn"))).alias("first")).select(
+        "order_id", "changes", "losses", F.col("first.lsn").alias("first_loss_lsn"))
