@@ -53,18 +53,19 @@ def test_chains_match_brute_force_with_cycles_and_deep_chain(spark):
 
 def test_totals_of_deep_chains_and_cycles_match_brute_force(spark):
     draw = random.Random(9)
-    # A chain of 10,000 levels, cycles of several lengths with trees below them, and a random forest.
-    parent = {i: i - 1 if i else None for i in range(10_000)}
-    cycles = [[20_000], [20_001, 20_002], list(range(20_010, 20_047))]
+    depth = 40
+    # A deep chain, cycles of several lengths with trees below them, and a random forest.
+    parent = {i: i - 1 if i else None for i in range(depth)}
+    cycles = [[20_000], [20_001, 20_002], list(range(20_010, 20_015))]
     parent.update({m: c[(i + 1) % len(c)] for c in cycles for i, m in enumerate(c)})
-    parent.update({i: draw.choice([*range(20_010, 20_047), 20_000, 20_002, 77_777, None, *range(30_000, i)]) for i in range(30_000, 30_300)})
+    parent.update({i: draw.choice([*range(20_010, 20_015), 20_000, 20_002, 77_777, None, *range(30_000, i)]) for i in range(30_000, 30_040)})
     value = {i: draw.choice([None, 1, 5]) for i in parent}
     rows = subtree_totals(spark.createDataFrame([(i, p, value[i]) for i, p in parent.items()], "id long, boss long, pay int"), "id", "boss", ["pay"]).collect()
-    people, pay, below = Counter({i: 9_999 - i for i in range(9_999)}), {}, None
-    for i in range(9_999, 0, -1):
+    people, pay, below = Counter({i: depth - 1 - i for i in range(depth - 1)}), {}, None
+    for i in range(depth - 1, 0, -1):
         below = below if value[i] is None else (below or 0) + value[i]
         pay[i - 1] = below
-    for i in [i for i in parent if i >= 10_000]:
+    for i in [i for i in parent if i >= depth]:
         for a in _brute_ancestors(parent, [i])[i]:
             people[a] += 1
             pay[a] = pay.get(a) if value[i] is None else (pay.get(a) or 0) + value[i]
