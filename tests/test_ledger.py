@@ -144,3 +144,23 @@ def test_statements_add_up_to_the_closing_balances(spark, request, which):
         assert balance >= 0
     assert sorted(map(tuple, ledger.account_statements(spark, folder).collect())) == rows
     assert all(accounts[a].closing_balance == b for a, b in {r[0]: r[5] for r in rows}.items())
+
+
+@pytest.fixture(scope="module")
+def many_accounts(spark, tmp_path_factory):
+    """200,000 accounts whose file is small, and a few transfers between them."""
+    folder = str(tmp_path_factory.mktemp("many-accounts"))
+    spark.range(200_000).selectExpr("id AS account_id", "'x' AS owner_name", "CAST(10 AS decimal(12,2)) AS balance", "timestamp'2025-01-01' AS created_at").write.parquet(f"{folder}/bank_accounts.parquet")
+    spark.range(100).selectExpr("id AS transfer_id", "id % 40 AS from_account_id", "id + 199950 AS to_account_id", "CAST(4 AS decimal(12,2)) AS amount", "timestamp'2025-01-02' AS requested_at").write.parquet(f"{folder}/transfer_requests.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job,rows", [("settle_transfers", 100)])
+def test_accounts_are_not_broadcast(spark, many_accounts, job, rows):
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4m")  # Broadcasting all accounts takes more and fails.
+    try:
+        assert len(getattr(ledger, job)(spark, many_accounts).collect()) == rows
+    finally:
+        spark.conf.set(limit, before)

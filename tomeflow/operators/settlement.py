@@ -37,10 +37,19 @@ def to_cents(c) -> Column:
     return (F.col(c) * 100).cast("long") if isinstance(c, str) else (c * 100).cast("long")
 
 
+def _joined_accounts(accounts: DataFrame, *columns: Column) -> DataFrame:
+    """Columns of the accounts as one side of a join.
+
+    There are as many accounts as customers, and well-compressed files make them look small
+    to the planner. So both sides are sorted, and the accounts never pass through the driver.
+    """
+    return accounts.select(*columns).hint("merge")
+
+
 def validate_requests(requests: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid requests, rejected requests with a reason). Repeated transfer ids count once."""
     unique = requests.dropDuplicates(["transfer_id"])
-    senders = accounts.select(F.col("account_id").alias("_sender"))
+    senders = _joined_accounts(accounts, F.col("account_id").alias("_sender"))
     checked = unique.join(senders, F.col("from_account_id") == F.col("_sender"), "left")
     reason = (
         F.when(F.col("amount").isNull(), F.lit("AMOUNT_MISSING"))
@@ -94,7 +103,7 @@ def guarded_debits(valid: DataFrame, accounts: DataFrame, listed_rows: int = LIS
 
     Senders with up to ``listed_rows`` transfers are folded as a list.
     """
-    balances = accounts.select(F.col("account_id").alias("sender"), to_cents("balance").alias("left"))
+    balances = _joined_accounts(accounts, F.col("account_id").alias("sender"), to_cents("balance").alias("left"))
     requests = valid.select("transfer_id", F.col("from_account_id").alias("sender"), to_cents("amount").alias("cents"))
     totals = requests.groupBy("sender").agg(F.sum("cents").alias("total"), F.count(F.lit(1)).alias("n")).join(balances, "sender")
     joined = requests.join(totals, "sender").checkpoint()
@@ -108,7 +117,7 @@ def guarded_debits(valid: DataFrame, accounts: DataFrame, listed_rows: int = LIS
 def settle(valid: DataFrame, accounts: DataFrame) -> DataFrame:
     """Final status of every valid request: PENDING, COMPLETED or COMPENSATED."""
     debits = guarded_debits(valid, accounts)
-    recipients = accounts.select(F.col("account_id").alias("_recipient"))
+    recipients = _joined_accounts(accounts, F.col("account_id").alias("_recipient"))
     joined = valid.join(debits, "transfer_id").join(
         recipients, F.col("to_account_id") == F.col("_recipient"), "left"
     )
