@@ -155,7 +155,7 @@ def many_accounts(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("job,rows", [("settle_transfers", 100), ("transfer_outbox_events", 260), ("publish_outbox", 260)])
+@pytest.mark.parametrize("job,rows", [("settle_transfers", 100), ("transfer_outbox_events", 260), ("publish_outbox", 260), ("account_balances_after_settlement", 200_000)])
 def test_accounts_are_not_broadcast(spark, many_accounts, job, rows):
     limit = "spark.sql.maxBroadcastTableSize"
     before = spark.conf.get(limit)
