@@ -164,3 +164,9 @@ def test_accounts_are_not_broadcast(spark, many_accounts, job, rows):
         assert len(getattr(ledger, job)(spark, many_accounts).collect()) == rows
     finally:
         spark.conf.set(limit, before)
+
+
+def test_statements_join_all_accounts_by_sorting(spark, many_accounts, capsys):
+    ledger.account_statements(spark, many_accounts).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "SortMergeJoin [account_id" in joins[0]

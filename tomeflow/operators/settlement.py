@@ -143,7 +143,7 @@ def statements(settled: DataFrame, accounts: DataFrame) -> DataFrame:
                  F.when(completed, F.lit("CREDIT")).otherwise(F.lit("REFUND")).alias("movement"), F.col("amount").alias("amount")))
     movements = moved.select("transfer_id", F.explode(sides).alias("m")).select("transfer_id", "m.*")
     scanned = keyed_scan(movements, "account_id", ["phase", "transfer_id"], sums={"moved": "amount"}, row_number="position")
-    opened = scanned.join(accounts.select("account_id", "balance"), "account_id")
+    opened = scanned.join(_joined_accounts(accounts, F.col("account_id"), F.col("balance")), "account_id")
     return opened.select("account_id", F.col("position").cast("long").alias("position"), "transfer_id", "movement", F.col("amount").cast("decimal(12,2)").alias("amount"),
                          (F.col("balance") + F.col("moved")).cast("decimal(38,2)").alias("balance_after"))
 
