@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tomeflow.llm import jaccard_groups
 from tomeflow.llm.jaccard_groups import similar_documents
 
 SPACES = " \t\n\v\f\r"
@@ -70,3 +71,22 @@ def test_empty_table_and_repeated_rows(spark):
     assert similar_documents(empty).count() == 0
     rows = spark.createDataFrame([(2, "a b c d e f")] * 3 + [(1, "a b c d e f"), (7, None)], "doc_id long, text string")
     assert sorted(r.component_id for r in similar_documents(rows).collect()) == [1, 1, 1, 1, 7]
+
+
+def test_a_large_group_is_not_opened_for_sets_that_cannot_link(spark, monkeypatch):
+    # Two sets hold half of the large group's tokens each; two others link across groups.
+    rows = [(i, list(range(100)), 1) for i in range(1, 41)]
+    rows += [(50, [*range(50), *range(200, 250)], 50), (51, [*range(50, 100), *range(300, 350)], 51)]
+    rows += [(60, list(range(400, 500)), 60), (61, list(range(405, 500)), 61)]
+    grouped = spark.createDataFrame(rows, "doc_id long, tokens array<long>, group long")
+    kept, stage = {}, jaccard_groups.stage
+
+    def counted(table, path):
+        staged = stage(table, path)
+        kept[path.rsplit("/", 1)[-1].rsplit("-", 1)[0]] = staged.count()
+        return staged
+
+    monkeypatch.setattr(jaccard_groups, "stage", counted)
+    links = jaccard_groups._links_between_groups(grouped, 80).collect()
+    assert {tuple(sorted(link)) for link in links} == {(60, 61)}
+    assert kept == {"open-sets": 2, "token-groups": 195}

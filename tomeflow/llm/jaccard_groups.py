@@ -13,7 +13,8 @@ the hash of a shingle):
    Members of a group are compared with each other, block by block.
 3. A matrix of tokens and groups holds each group's union of tokens. Whatever links with
    a set in another group must share the required part of its tokens with that group's
-   union. Sets for which no other group reaches this bound are done.
+   union. Sets for which no other group reaches this bound are done, and the rest are
+   held against each other once more.
 4. Only the groups that reach it are opened, and the set is compared with their members.
 
 Linked documents get a common ``component_id``. No group is gathered in one task.
@@ -257,13 +258,19 @@ def _links_in_groups(grouped: DataFrame, percent: int) -> DataFrame:
     return paired.groupBy("group", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def _open_sets(grouped: DataFrame, percent: int) -> DataFrame:
+    """Those of (doc_id, tokens, group) that may link with a set of another group: the other groups hold the required part of their tokens."""
+    shared = _shared_tokens(grouped.select(F.col("doc_id").alias("owner"), F.col("group").alias("class"), "tokens"))
+    reaching = grouped.join(shared, grouped["doc_id"] == shared["owner"]).filter(100 * F.col("n") >= percent * F.size("tokens"))
+    return stage(reaching.select(grouped.columns), scratch_path(grouped.sparkSession, "open-sets"))
+
+
 def _links_between_groups(grouped: DataFrame, percent: int) -> DataFrame:
     """All links between sets of different groups of (doc_id, tokens, group), by way of the token-group matrix."""
     spark = grouped.sparkSession
-    shared = _shared_tokens(grouped.select(F.col("doc_id").alias("owner"), F.col("group").alias("class"), "tokens"))
-    # Whatever links with a set of another group holds the required part of its tokens.
-    queries = grouped.join(shared, grouped["doc_id"] == shared["owner"]).filter(100 * F.col("n") >= percent * F.size("tokens")).select(grouped.columns)
-    queries = stage(queries, scratch_path(spark, "open-sets"))
+    # Both ends of a link are open. So sets that aren't can't keep others open, such as a large
+    # group whose tokens are scattered over a few sets that resemble it too little.
+    queries = _open_sets(_open_sets(grouped, percent), percent)
 
     rows = queries.select("doc_id", "group", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     matrix = stage(rows.select("token", "group").distinct(), scratch_path(spark, "token-groups"))
