@@ -170,3 +170,16 @@ def test_statements_join_all_accounts_by_sorting(spark, many_accounts, capsys):
     ledger.account_statements(spark, many_accounts).explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
     assert "SortMergeJoin [account_id" in joins[0]
+
+
+def test_published_events_are_not_broadcast(spark, tmp_path):
+    events = spark.range(200_000).selectExpr("id AS aggregate_id", "'MoneyDebited' AS event_type", "'{}' AS payload", "'NEW' AS status")
+    assert ledger.publish_events(spark, events, str(tmp_path), "2025-01-01 00:00:00").count() == 200_000
+    more = events.unionByName(events.limit(10).withColumn("event_type", F.lit("MoneyCredited")))
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4m")  # Broadcasting all published events takes more and fails.
+    try:
+        assert ledger.publish_events(spark, more, str(tmp_path), "2025-01-02 00:00:00").count() == 10
+    finally:
+        spark.conf.set(limit, before)

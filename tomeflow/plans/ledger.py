@@ -62,7 +62,8 @@ def publish_events(spark: SparkSession, events: DataFrame, out: str, as_of) -> D
     fresh = events.filter(F.col("status") == "NEW")
     published = sink.read("events")
     if published is not None:
-        fresh = fresh.join(published.select(*keys), keys, "left_anti")
+        # Well-compressed files make the published events look small to the planner. Sorting keeps them off Spark's driver.
+        fresh = fresh.join(published.select(*keys).hint("merge"), keys, "left_anti")
     written = sink.append("events", fresh.select(*keys, "payload", F.lit("PUBLISHED").alias("status"), F.lit(as_of).cast("timestamp").alias("published_at")))
     sink.commit()
     return written.select(*keys, "status", "published_at")
